@@ -13,7 +13,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from retail_bi.config import DEFAULT_LOAD_TS
+from retail_bi.plans import grain as G
 from retail_bi.plans import load as L
+from retail_bi.plans import profile as P
+from retail_bi.plans import quality as Q
 from retail_bi.plans import reports as R
 from retail_bi.plans import views as V
 from retail_bi.plans.staging import stage_feed as _stage_feed
@@ -175,3 +178,108 @@ def negative_profit_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profit_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.profit_scenarios(_product_sales(spark, data_dir))
+
+
+# --- grain discovery
+
+
+def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_warehouse(spark, data_dir).staged(spark)
+
+
+def dependency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.dependency_report(_staged(spark, data_dir), _full(spark, data_dir))
+
+
+def product_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.product_name_conflicts(_staged(spark, data_dir))
+
+
+def customer_country_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.customer_country_changes(_staged(spark, data_dir))
+
+
+def order_country_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.order_country_conflicts(_staged(spark, data_dir))
+
+
+def order_priority_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.order_priority_conflicts(_staged(spark, data_dir))
+
+
+def order_date_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.order_date_conflicts(_staged(spark, data_dir))
+
+
+def double_counted_shipping(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.double_counted_shipping(_staged(spark, data_dir))
+
+
+def duplicate_line_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.duplicate_line_keys(_staged(spark, data_dir))
+
+
+def discount_conflicts_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.discount_conflicts_per_product(_full(spark, data_dir))
+
+
+def null_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.null_key_rows(S.feed_rows(spark, data_dir))
+
+
+# --- profiling
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.column_profile(S.feed_rows(spark, data_dir))
+
+
+def string_widths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.string_widths(S.feed_rows(spark, data_dir))
+
+
+def integer_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.integer_maxima(S.feed_rows(spark, data_dir))
+
+
+def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.value_counts(S.feed_rows(spark, data_dir))
+
+
+def discount_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.discount_range(_full(spark, data_dir))
+
+
+# --- quality
+
+
+def width_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.staged_width_violations(_staged(spark, data_dir))
+
+
+def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.not_null_violations(_staged(spark, data_dir))
+
+
+def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.constraint_report(load_warehouse(spark, data_dir).tables(spark))
+
+
+def unregistered_file_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.unregistered_file_rows(S.feed_rows(spark, data_dir), S.feed_files(spark, data_dir))
+
+
+def late_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.late_order_lines(S.feed_rows(spark, data_dir), S.feed_files(spark, data_dir))
+
+
+def file_delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.file_delivery_check(
+        S.feed_files(spark, data_dir), S.feed_rows(spark, data_dir), S.feed_text(spark, data_dir)
+    )
+
+
+def daily_delivery_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.daily_delivery_volume(
+        S.feed_files(spark, data_dir), S.feed_rows(spark, data_dir), S.feed_text(spark, data_dir)
+    )
