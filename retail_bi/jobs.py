@@ -13,12 +13,16 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from retail_bi.config import DEFAULT_LOAD_TS
+from retail_bi.plans import erasure as E
 from retail_bi.plans import grain as G
+from retail_bi.plans import incremental as I
+from retail_bi.plans import inspection as N
 from retail_bi.plans import load as L
 from retail_bi.plans import profile as P
 from retail_bi.plans import quality as Q
 from retail_bi.plans import reports as R
 from retail_bi.plans import views as V
+from retail_bi.plans.staging import file_order
 from retail_bi.plans.staging import stage_feed as _stage_feed
 from retail_bi.plans.warehouse import load_warehouse
 from retail_bi.plans.warehouse import warehouse_full_load as _warehouse_full_load
@@ -283,3 +287,70 @@ def daily_delivery_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.daily_delivery_volume(
         S.feed_files(spark, data_dir), S.feed_rows(spark, data_dir), S.feed_text(spark, data_dir)
     )
+
+
+# --- incremental loads, registry, quarantine, erasure
+
+
+def _incremental(spark: SparkSession, data_dir: str) -> I.IncrementalRun:
+    return I.IncrementalRun(_staged(spark, data_dir))
+
+
+def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _incremental(spark, data_dir).customers()
+
+
+def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _incremental(spark, data_dir).orders()
+
+
+def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _incremental(spark, data_dir).products()
+
+
+def upsert_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _incremental(spark, data_dir).order_lines()
+
+
+def register_files(
+    spark: SparkSession, data_dir: str, registry: str | None = None, load_ts: _dt.datetime = DEFAULT_LOAD_TS
+) -> DataFrame:
+    """Register the feed's files in ``registry`` (a fresh one by default)."""
+    files = file_order(
+        S.feed_files(spark, data_dir), S.feed_rows(spark, data_dir), S.feed_text(spark, data_dir)
+    )
+    target = registry or f"{I.new_run_folder(spark, 'registry')}/files"
+    return I.register_files(spark, files, target, load_ts)
+
+
+def quarantine_feed_rows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the error table of lines missing a key column and return it."""
+    target = folder or I.new_run_folder(spark, "quarantine")
+    return I.write_quarantine(spark, S.feed_rows(spark, data_dir), target)
+
+
+def delete_customer_cascade(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    tables = load_warehouse(spark, data_dir).tables(spark)
+    target = folder or I.new_run_folder(spark, "erased")
+    return E.delete_customer_cascade(spark, tables, S.erasure_requests(spark, data_dir), target)
+
+
+def erasure_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = load_warehouse(spark, data_dir).tables(spark)
+    return E.erasure_request_outcomes(tables, S.erasure_requests(spark, data_dir))
+
+
+def build_shipments(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the shipments table and return it."""
+    shipments = N.build_shipments(load_warehouse(spark, data_dir).valid(spark))
+    path = f"{folder or I.new_run_folder(spark, 'shipments')}/shipments"
+    shipments.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    return N.preview_rows(_staged(spark, data_dir), n)
+
+
+def first_rows_by_order_key(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    return N.first_rows_by_order_key(_staged(spark, data_dir), n)
