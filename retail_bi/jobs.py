@@ -13,11 +13,13 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from retail_bi.config import DEFAULT_LOAD_TS
+from retail_bi.plans import analytics as A
 from retail_bi.plans import erasure as E
 from retail_bi.plans import grain as G
 from retail_bi.plans import incremental as I
 from retail_bi.plans import inspection as N
 from retail_bi.plans import load as L
+from retail_bi.plans import models as M
 from retail_bi.plans import profile as P
 from retail_bi.plans import quality as Q
 from retail_bi.plans import reports as R
@@ -354,3 +356,75 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 
 def first_rows_by_order_key(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     return N.first_rows_by_order_key(_staged(spark, data_dir), n)
+
+
+# --- further analyses
+
+
+def yoy_market_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.yoy_market_growth(yearly_sales_by_market(spark, data_dir))
+
+
+def shipping_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.shipping_lead_times(_full(spark, data_dir))
+
+
+def customer_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.customer_value_summary(_full(spark, data_dir))
+
+
+def category_margin_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.category_margin_by_market(_full(spark, data_dir))
+
+
+def discount_band_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.discount_band_profit(_full(spark, data_dir))
+
+
+def repeat_customer_rate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.repeat_customer_rate_by_year(_full(spark, data_dir))
+
+
+def frequent_product_pairs(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
+    return A.frequent_product_pairs(_full(spark, data_dir), min_orders)
+
+
+def country_sales_rank_within_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.country_sales_rank_within_market(_market_sales(spark, data_dir))
+
+
+def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.product_identity_groups(_staged(spark, data_dir))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    return A.approx_top_products(_full(spark, data_dir), k)
+
+
+def approx_customers_by_market_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_customers_by_market_month(_full(spark, data_dir))
+
+
+def approx_sale_quantiles_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_sale_quantiles_by_market(_full(spark, data_dir))
+
+
+def sampled_market_sales(
+    spark: SparkSession, data_dir: str, fraction: float = 0.01, folder: str | None = None
+) -> DataFrame:
+    """Sample the loaded lines, keep the sample for reuse, estimate sales."""
+    path = f"{folder or I.new_run_folder(spark, 'samples')}/lines_sample"
+    A.sample_lines(_full(spark, data_dir), fraction).write.mode("overwrite").parquet(path)
+    return A.sampled_market_sales(spark.read.parquet(path), fraction)
+
+
+def monthly_sales_forecast(spark: SparkSession, data_dir: str, horizon: int = 6) -> DataFrame:
+    return A.monthly_sales_forecast(_market_sales(spark, data_dir), horizon)
+
+
+def loss_line_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.loss_line_classifier(_full(spark, data_dir))
+
+
+def customer_segment_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    return M.customer_segment_clusters(_full(spark, data_dir), k)
