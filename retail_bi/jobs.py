@@ -28,6 +28,7 @@ from retail_bi.plans.staging import file_order
 from retail_bi.plans.staging import stage_feed as _stage_feed
 from retail_bi.plans.warehouse import load_warehouse
 from retail_bi.plans.warehouse import warehouse_full_load as _warehouse_full_load
+from retail_bi.sources import raw_text as T
 from retail_bi.sources import tables as S
 
 
@@ -428,3 +429,35 @@ def loss_line_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_segment_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     return M.customer_segment_clusters(_full(spark, data_dir), k)
+
+
+# --- raw feed text
+
+PARSED_COLUMNS = [
+    "file_name",
+    "line_no",
+    "ok",
+    "error",
+    "category",
+    "customer_id",
+    "discount",
+    "order_date",
+    "order_id",
+    "product_id",
+    "product_name",
+    "quantity",
+    "row_id",
+    "sales",
+]
+
+
+def parse_feed_text(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    return T.parse_lines(S.feed_text(spark, data_dir), strict).select(*PARSED_COLUMNS)
+
+
+def normalize_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.header_names(S.feed_text(spark, data_dir))
+
+
+def infer_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.infer_schema(S.feed_text(spark, data_dir))
