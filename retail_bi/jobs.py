@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retail_bi.config import DEFAULT_LOAD_TS
 from retail_bi.plans import analytics as A
+from retail_bi.plans import arrival as W
 from retail_bi.plans import erasure as E
 from retail_bi.plans import grain as G
 from retail_bi.plans import incremental as I
@@ -461,3 +462,14 @@ def normalize_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.infer_schema(S.feed_text(spark, data_dir))
+
+
+# --- results in file arrival order
+
+
+def watermarked_daily_sales(spark: SparkSession, data_dir: str, delay_days: int = 30) -> DataFrame:
+    return W.watermarked_daily_sales(_staged(spark, data_dir), delay_days)
+
+
+def running_market_sales_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return W.running_market_sales_by_file(_staged(spark, data_dir))
