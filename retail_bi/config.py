@@ -130,3 +130,11 @@ def input_signature(spark: SparkSession, paths: list[str]) -> str:
                 f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}"
             )
     return "|".join(sorted(parts))
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty if it does not exist)."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())

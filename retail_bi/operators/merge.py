@@ -26,7 +26,7 @@ def merge_latest(
     """Per key: ``values`` of the row greatest in ``order`` over both inputs.
 
     ``order`` columns must be non-NULL in both inputs. Output columns: keys,
-    values, ``target_only`` (from the target row, NULL for new keys),
+    the winner's order columns and values, ``target_only`` (from the target row, NULL for new keys),
     ``in_target``, ``in_batch``, ``from_batch`` (the winner came from the
     batch) and ``target_<value>`` (the target row's values, to detect
     changes).
@@ -56,6 +56,7 @@ def merge_latest(
     )
     return merged.select(
         *keys,
+        *[F.col(f"__w.{c}").alias(c) for c in order],
         *[F.col(f"__w.{v}").alias(v) for v in values],
         *[F.col(f"__t.{c}").alias(c) for c in target_only],
         "in_target",
