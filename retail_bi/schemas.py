@@ -1,8 +1,8 @@
-"""Fixed schemas and table contracts of the feed and the warehouse.
+"""Fixed schemas and table constraints of the feed and the warehouse.
 
 The feed is positional: 27 columns in the order below. Staging keeps all of
 them (``order_priority`` renamed ``priority``); the targets take a subset.
-Contracts (keys, required columns, text widths, foreign keys) are data, so
+Constraints (keys, required columns, text widths, foreign keys) are data, so
 the quality jobs can check any table against them.
 """
 
