@@ -22,9 +22,9 @@ from retail_bi.sources.tables import read_table
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-#: Text handed to the word lookup at once, and words remembered by a task.
-_BLOCK_BYTES = 4_000_000
-_MAX_WORDS = 800_000
+#: Text handed to the word lookup at once, and words remembered in each of two generations.
+_BLOCK_BYTES = 2_000_000
+_MAX_WORDS = 250_000
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -48,6 +48,7 @@ class DocumentEncoder:
         self.by_word = self._ids(" x\ty\n") == self._ids("x") + self._ids("y") and self._ids("X") == self._ids("x")
         self.separator = self._ids("|")
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -68,10 +69,16 @@ class DocumentEncoder:
         self.known.update((w, self._whole(w)) for w in words if "|" in w)
 
     def _learn(self, words: list[str]) -> None:
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > _MAX_WORDS:
-            self.known.clear()
-            new = words
+        """Make the ids of all ``words`` known, and forget words that were not met for long."""
+        if len(self.known) > _MAX_WORDS:
+            self.known, self.older = {}, self.known
+        new = []
+        for word in words:
+            if word not in self.known:
+                if word in self.older:
+                    self.known[word] = self.older[word]
+                else:
+                    new.append(word)
         # A full stop or comma after a letter is a token of its own.
         parts = {
             w: (w[:-1], w[-1]) if w[-1:] in (".", ",") and w[-2:-1].isalpha() and w[-2] < "ɐ" else (w,)
