@@ -99,8 +99,10 @@ def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
             a, b = np.array(pairs, np.int64).reshape(-1, 2).T
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
+    # The few rows would share a task or two, and each gives many keys.
+    spread = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
     return (
-        prints.select("fingerprint", F.explode(_index_keys(F.col("fingerprint"), max_distance)).alias("key"))
+        spread.select("fingerprint", F.explode(_index_keys(F.col("fingerprint"), max_distance)).alias("key"))
         .groupBy("key.choice", "key.bytes")
         .agg(F.collect_list("fingerprint").alias("listed"))
         .filter(F.size("listed") > 1)

@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from xxhash import xxh3_64_intdigest
 
 from retail_bi.config import scratch_root
 from retail_bi.operators.prefix import running_aggregate
@@ -22,9 +23,36 @@ from retail_bi.sources.tables import read_table
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-#: Text handed to the word lookup at once, and words remembered in each of two generations.
+#: Text handed to the word lookup at once, and words that a task remembers (about 35 bytes each).
 _BLOCK_BYTES = 2_000_000
-_MAX_WORDS = 250_000
+_MAX_WORDS = 3_000_000
+
+
+class _KnownWords:
+    """Token ids of words, found by a 64-bit hash of the word."""
+
+    def __init__(self):
+        self.hashes = np.zeros(1, np.uint64)
+        self.first = np.zeros(1, np.int64)
+        self.size = np.zeros(1, np.int32)
+        self.ids = np.zeros(0, np.uint32)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of words, and whether they are known."""
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return at, self.hashes[at] == hashes
+
+    def add(self, hashes: np.ndarray, ids: list[np.ndarray]) -> None:
+        if len(self.hashes) + len(hashes) > _MAX_WORDS:
+            self.__init__()
+        order = np.argsort(hashes)
+        size = np.fromiter(map(len, ids), np.int32, len(ids))
+        first = len(self.ids) + np.cumsum(size, dtype=np.int64) - size
+        at = np.searchsorted(self.hashes, hashes[order])
+        self.hashes = np.insert(self.hashes, at, hashes[order])
+        self.first = np.insert(self.first, at, first[order])
+        self.size = np.insert(self.size, at, size[order])
+        self.ids = np.concatenate([self.ids, *ids])
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -43,66 +71,51 @@ class DocumentEncoder:
     def __init__(self, path: str, end_id: int | None = None):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_file(path)
-        self.end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
+        self.end = np.array([] if end_id is None else [end_id], "<u4")
         self.specials = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.by_word = self._ids(" x\ty\n") == self._ids("x") + self._ids("y") and self._ids("X") == self._ids("x")
         self.separator = self._ids("|")
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.known = _KnownWords()
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _whole(self, text: str) -> bytes:
-        return np.array(self._ids(text), "<u4").tobytes()
+    def _whole(self, text: str) -> np.ndarray:
+        return np.array(self._ids(text), "<u4")
 
-    def _encode_new(self, words: list[str]) -> None:
+    def _encode_words(self, words: list[str]) -> list[np.ndarray]:
         """Encode words by the hundred: one call for each would cost more than the encoding."""
-        plain = [w for w in words if "|" not in w]
-        for at in range(0, len(plain), 500):
-            block = plain[at : at + 500]
-            joined = self.tokenizer.encode_batch_fast([" | ".join(block)], add_special_tokens=False)[0].ids
-            ids = np.array(joined, "<u4")
-            cuts = np.flatnonzero(ids == self.separator[0])
-            for word, start, stop in zip(block, [0, *(cuts + 1)], [*cuts, len(ids)], strict=True):
-                self.known[word] = ids[start:stop].tobytes()
-        self.known.update((w, self._whole(w)) for w in words if "|" in w)
-
-    def _learn(self, words: list[str]) -> None:
-        """Make the ids of all ``words`` known, and forget words that were not met for long."""
-        if len(self.known) > _MAX_WORDS:
-            self.known, self.older = {}, self.known
-        new = []
-        for word in words:
-            if word not in self.known:
-                if word in self.older:
-                    self.known[word] = self.older[word]
-                else:
-                    new.append(word)
-        # A full stop or comma after a letter is a token of its own.
-        parts = {
-            w: (w[:-1], w[-1]) if w[-1:] in (".", ",") and w[-2:-1].isalpha() and w[-2] < "ɐ" else (w,)
-            for w in new
-        }
-        self._encode_new(list({p for ps in parts.values() for p in ps} - self.known.keys()))
-        for word, ps in parts.items():
-            if len(ps) > 1:
-                self.known[word] = self.known[ps[0]] + self.known[ps[1]]
+        ids = []
+        for at in range(0, len(words), 500):
+            block = [w if "|" not in w else "" for w in words[at : at + 500]]
+            joined = np.array(self.tokenizer.encode_batch_fast([" | ".join(block)], add_special_tokens=False)[0].ids, "<u4")
+            cuts = np.flatnonzero(joined == self.separator[0])
+            ids += [joined[start:stop] for start, stop in zip([0, *(cuts + 1)], [*cuts, len(joined)], strict=True)]
+        return [self._whole(w) if "|" in w else found for w, found in zip(words, ids)]
+
+    def _places(self, words: list[str]) -> np.ndarray:
+        """Places of all ``words`` among the known ones, after learning the new ones."""
+        hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+        at, known = self.known.find(hashes)
+        while not known.all():  # twice if there were too many words, and all had to be forgotten
+            new = np.flatnonzero(~known)
+            self.known.add(hashes[new], self._encode_words([words[i] for i in new.tolist()]))
+            at, known = self.known.find(hashes)
+        return at
 
     def _looked_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        self._learn(distinct)
-        ids = [self.known[w] for w in distinct] + [self.end]
-        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        first = np.cumsum(size) - size
-        pool = np.frombuffer(b"".join(ids), "<u4")
+        at = self._places(coded.dictionary.to_pylist())
+        known = self.known
+        size = np.append(known.size[at], len(self.end)).astype(np.int64)
+        first = np.append(known.first[at], len(known.ids))
         ends = words.offsets.to_numpy()[1:] - words.offsets[0].as_py()
-        index = np.insert(coded.indices.to_numpy(), ends, len(distinct))
+        index = np.insert(coded.indices.to_numpy(), ends, len(at))
         n = size[index]
         upto = np.cumsum(n)
-        flat = pool[np.repeat(first[index] - (upto - n), n) + np.arange(n.sum())]
+        places = np.repeat(first[index] - (upto - n), n) + np.arange(n.sum())
+        flat = np.append(known.ids, self.end)[places]
         return flat, upto[ends + np.arange(len(ends))]
 
     def _block(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -110,8 +123,8 @@ class DocumentEncoder:
             lower = pc.ascii_lower(texts)
             if not any(pc.any(pc.match_substring(lower, s)).as_py() for s in self.specials):
                 return self._looked_up(lower)
-        ids = [self._whole(t) + self.end for t in texts.to_pylist()]
-        return np.frombuffer(b"".join(ids), "<u4"), np.cumsum([len(x) // 4 for x in ids])
+        ids = [np.append(self._whole(t), self.end) for t in texts.to_pylist()]
+        return np.concatenate(ids), np.cumsum([len(x) for x in ids])
 
     def encode(self, texts: pa.Array):
         """For blocks of ``texts`` in order: all their ids, and where each text's ids end."""
