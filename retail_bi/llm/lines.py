@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from retail_bi.config import scratch_root
+from retail_bi.config import configure_session
 from retail_bi.sources.tables import read_table
 
 #: Lines the rolling hash looks back over; it cuts after one line in LINES_PER_CUT.
@@ -115,7 +115,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     one document. The lines around a removed passage stay as they are. Null
     texts stay null; a text whose lines all go becomes empty.
     """
-    scratch_root(docs.sparkSession)
+    configure_session(docs.sparkSession)
     # Two hashes name a row by id and text, also where ids are null or repeated.
     row = [F.xxhash64(id_col, text_col).alias("row_hash"), F.xxhash64(text_col).alias("text_hash")]
     places = docs.select(F.col(id_col).alias("id"), *row, F.inline(_chunks(text_col))).checkpoint()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retail_bi.config import scratch_root
+from retail_bi.config import configure_session
 
 _PART, _ROW, _BEFORE = "__part", "__row", "__rows_before"
 
@@ -18,7 +18,7 @@ def number_within(df: DataFrame, key: str, name: str) -> DataFrame:
     checkpointed first, which pins them to their partitions; pass narrow rows.
     ``key`` must not be null.
     """
-    scratch_root(df.sparkSession)
+    configure_session(df.sparkSession)
     tagged = (
         df.withColumn(_PART, F.spark_partition_id())
         .withColumn(_ROW, F.monotonically_increasing_id())

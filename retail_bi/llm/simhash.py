@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from retail_bi.config import scratch_root
+from retail_bi.config import configure_session
 from retail_bi.operators.components import connected_components
 from retail_bi.sources.tables import read_table
 
@@ -128,7 +128,7 @@ def near_duplicates(
     linked like others. Null ids never name a component unless it has no other.
     Repeated rows stay repeated.
     """
-    scratch_root(docs.sparkSession)
+    configure_session(docs.sparkSession)
     rows = docs.select(id_col, *carried, fingerprint(text_col, shingle_words).alias("fingerprint")).checkpoint()
     distinct = rows.groupBy("fingerprint").agg(F.min(id_col).alias("first_id"))
     stars = connected_components(fingerprint_links(distinct, max_distance))

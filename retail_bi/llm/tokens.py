@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh3_64_intdigest
 
-from retail_bi.config import scratch_root
+from retail_bi.config import configure_session
 from retail_bi.operators.prefix import running_aggregate
 from retail_bi.sources.tables import read_table
 
@@ -170,7 +170,7 @@ def length_histogram(docs: DataFrame, text_col: str = "text", tokenizer: str | N
     ``documents_over`` for each further token. Null and empty texts have length
     0. An empty table gives no rows.
     """
-    scratch_root(docs.sparkSession)
+    configure_session(docs.sparkSession)
     counts = (
         docs.select(token_length(text_col, tokenizer).alias("context_limit"))
         .groupBy("context_limit")
