@@ -24,8 +24,8 @@ from retail_bi.sources.tables import read_table
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 #: Text handed to the word lookup at once, and words that a task remembers (about 35 bytes each).
-_BLOCK_BYTES = 2_000_000
-_MAX_WORDS = 3_000_000
+_BLOCK_BYTES = 1_000_000
+_MAX_WORDS = 1_000_000
 
 
 class _KnownWords:
@@ -35,7 +35,8 @@ class _KnownWords:
         self.hashes = np.zeros(1, np.uint64)
         self.first = np.zeros(1, np.int64)
         self.size = np.zeros(1, np.int32)
-        self.ids = np.zeros(0, np.uint32)
+        self.ids = np.zeros(1 << 20, np.uint32)  # doubled when full, so that it is rarely copied
+        self.used = 0
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places of words, and whether they are known."""
@@ -47,12 +48,15 @@ class _KnownWords:
             self.__init__()
         order = np.argsort(hashes)
         size = np.fromiter(map(len, ids), np.int32, len(ids))
-        first = len(self.ids) + np.cumsum(size, dtype=np.int64) - size
+        first = self.used + np.cumsum(size, dtype=np.int64) - size
         at = np.searchsorted(self.hashes, hashes[order])
         self.hashes = np.insert(self.hashes, at, hashes[order])
         self.first = np.insert(self.first, at, first[order])
         self.size = np.insert(self.size, at, size[order])
-        self.ids = np.concatenate([self.ids, *ids])
+        start, self.used = self.used, self.used + int(size.sum())
+        while self.used > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        np.concatenate(ids, out=self.ids[start : self.used])
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -109,14 +113,17 @@ class DocumentEncoder:
         at = self._places(coded.dictionary.to_pylist())
         known = self.known
         size = np.append(known.size[at], len(self.end)).astype(np.int64)
-        first = np.append(known.first[at], len(known.ids))
+        first = np.append(known.first[at], 0)
         ends = words.offsets.to_numpy()[1:] - words.offsets[0].as_py()
         index = np.insert(coded.indices.to_numpy(), ends, len(at))
         n = size[index]
         upto = np.cumsum(n)
-        places = np.repeat(first[index] - (upto - n), n) + np.arange(n.sum())
-        flat = np.append(known.ids, self.end)[places]
-        return flat, upto[ends + np.arange(len(ends))]
+        places = np.repeat(first[index] - (upto - n), n)
+        places += np.arange(len(places))
+        flat, last = known.ids[places], upto[ends + np.arange(len(ends))]
+        if len(self.end):
+            flat[last - 1] = self.end
+        return flat, last
 
     def _block(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self.by_word:
