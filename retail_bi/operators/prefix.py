@@ -9,6 +9,9 @@ totals, a table ``block_size`` times smaller.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,7 +48,11 @@ def running_aggregate(
             Window.partitionBy(*partition).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
         ),
     ).drop("__total")
-    joined = inner.join(offsets, [*partition, "__block"], "left")
+    # A null partition value is a partition like any other.
+    keys = [*partition, "__block"]
+    offsets = offsets.withColumnsRenamed({c: f"__of_{c}" for c in keys})
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"__of_{c}")) for c in keys))
+    joined = inner.join(offsets, same, "left").drop(*(f"__of_{c}" for c in keys))
     if how == "sum":
         combined = F.when(
             F.col("__inner").isNull() & F.col("__offset").isNull(), F.lit(None)

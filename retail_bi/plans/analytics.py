@@ -155,7 +155,7 @@ def country_sales_rank_within_market(market_sales: DataFrame) -> DataFrame:
         "order_year",
         "country",
         F.col("__exact").cast("double").alias("total_sales"),
-        F.try_divide(F.col("__exact"), market_total).cast("double").alias("share"),
+        F.try_divide(F.col("__exact").cast("double"), market_total.cast("double")).alias("share"),
         rank.cast("int").alias("rank"),
     )
 
@@ -355,7 +355,7 @@ COUNTRY_SALES_RANK_WITHIN_MARKET_SQL = f"""WITH {VIEWS_CTE},
 t AS (SELECT market, order_year, country, sum(CAST(total_sales AS DECIMAL(18,4))) AS s
       FROM market_sales GROUP BY market, order_year, country)
 SELECT market, order_year, country, CAST(s AS DOUBLE) AS total_sales,
-       CAST(s / sum(s) OVER (PARTITION BY market, order_year) AS DOUBLE) AS share,
+       CAST(s AS DOUBLE) / CAST(sum(s) OVER (PARTITION BY market, order_year) AS DOUBLE) AS share,
        CAST(row_number() OVER (PARTITION BY market, order_year ORDER BY s DESC, country ASC NULLS LAST) AS INTEGER) AS rank
 FROM t"""
 

@@ -131,9 +131,9 @@ def file_line_counts(feed_rows: DataFrame, feed_text: DataFrame) -> DataFrame:
     """Distinct data lines per file, from typed rows or from raw text."""
     typed = feed_rows.groupBy("file_name").agg(F.count_distinct("line_no").alias("typed_lines"))
     text = (
-        feed_text.filter((F.col("line_no") != 1) & (F.col("line") != ""))
-        .groupBy("file_name")
-        .agg(F.count_distinct("line_no").alias("text_lines"))
+        feed_text.groupBy("file_name")
+        # A file with only a header has 0 data lines.
+        .agg(F.count_distinct(F.when((F.col("line_no") != 1) & (F.col("line") != ""), F.col("line_no"))).alias("text_lines"))
     )
     return typed.join(text, "file_name", "full").select(
         "file_name", F.coalesce("typed_lines", "text_lines").alias("actual_rows")

@@ -22,18 +22,18 @@ from pyspark.sql import types as T
 from retail_bi.schemas import FEED_FIELDS
 
 FIELD_COUNT = len(FEED_FIELDS)
-# One field: a quoted run (doubled quotes inside) or an unquoted run.
-TOKEN_PATTERN = '(?:^|\t)("(?:[^"]++|"")*+"|[^\t"]*+)'
+# One field after its tab: a quoted run (doubled quotes inside) or an unquoted run.
+TOKEN_PATTERN = '\t("(?:[^"]++|"")*+"|[^\t"]*+)'
 NULL_MARKER = "\\N"
-INTEGER_PATTERN = "^-?[0-9]+$"
-DECIMAL_PATTERN = "^-?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
-TIMESTAMP_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+DECIMAL_PATTERN = r"^-?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
+TIMESTAMP_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\\z"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def tokens(line: Column) -> Column:
     """The raw (still quoted) fields of a line."""
-    return F.regexp_extract_all(line, F.lit(TOKEN_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit("\t"), line), F.lit(TOKEN_PATTERN), 1)
 
 
 def _decode_expr(name: str) -> str:
