@@ -1,7 +1,8 @@
 """Passages of lines that a corpus repeats, removed but for their first copy.
 
 Documents are cut into chunks of lines where a rolling hash over the last lines
-says so. The cuts depend on nearby lines only, so a copied passage is cut alike
+is higher than one line earlier and later, so that a chunk has two lines at
+least and three on average. The cuts depend on nearby lines only, so a copied passage is cut alike
 wherever it stands, whatever comes before it. A line that is a passage by its
 own length is always a chunk of its own. Chunks with equal hashes are compared
 byte by byte before any copy is removed.
@@ -18,9 +19,8 @@ from xxhash import xxh64_intdigest
 from retail_bi.config import configure_session
 from retail_bi.sources.tables import read_table
 
-#: Lines the rolling hash looks back over; it cuts after one line in LINES_PER_CUT.
+#: Lines that the rolling hash covers.
 WINDOW_LINES = 2
-LINES_PER_CUT = 2
 
 #: A line of so many words is a chunk of its own; shorter chunks count from so many words.
 LONG_LINE_WORDS = 50
@@ -33,6 +33,13 @@ _MASK = (1 << 64) - 1
 _FACTOR = 0x9E3779B97F4A7C15
 
 
+def _rolled(hashes: list[int]) -> int:
+    value = 0
+    for one in hashes:
+        value = (value * _FACTOR + one) & _MASK
+    return value
+
+
 def cut_lines(lines: list[bytes]) -> list[tuple[int, int, int]]:
     """Repeatable chunks of a document: hash, first line, number of lines.
 
@@ -40,6 +47,7 @@ def cut_lines(lines: list[bytes]) -> list[tuple[int, int, int]]:
     MIN_WORDS words.
     """
     hashes = [xxh64_intdigest(line) for line in lines]
+    rolling = [0, *(_rolled(hashes[max(0, i + 1 - WINDOW_LINES) : i + 1]) for i in range(len(lines))), 0]
     words = [len(line.split()) for line in lines]
     chunks, first = [], 0
 
@@ -55,11 +63,7 @@ def cut_lines(lines: list[bytes]) -> list[tuple[int, int, int]]:
             if first < i:
                 close(i)
             close(i + 1)
-            continue
-        rolling = 0
-        for value in hashes[max(first, i + 1 - WINDOW_LINES) : i + 1]:
-            rolling = (rolling * _FACTOR + value) & _MASK
-        if (rolling >> 32) % LINES_PER_CUT == 0:
+        elif rolling[i] < rolling[i + 1] > rolling[i + 2]:
             close(i + 1)
     if first < len(lines):
         close(len(lines))
