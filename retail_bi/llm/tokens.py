@@ -25,7 +25,7 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 #: Text handed to the word lookup at once, and words that a task remembers (about 35 bytes each).
 _BLOCK_BYTES = 1_000_000
-_MAX_WORDS = 1_000_000
+_MAX_WORDS = 300_000
 
 
 class _KnownWords:
