@@ -27,6 +27,16 @@ def exact_sum(c: str | Column) -> Column:
     return F.sum(as_money(c)).cast("double")
 
 
+def as_total(c: str | Column) -> Column:
+    """A sum of money, which may be far larger than a single amount."""
+    return _col(c).cast("decimal(28,4)")
+
+
+def exact_total(c: str | Column) -> Column:
+    """Sum of totals that ``exact_sum`` gave, as double."""
+    return F.sum(as_total(c)).cast("double")
+
+
 def exact_mean(c: str | Column) -> Column:
     """Mean over the non-NULL values of an exact sum, as double."""
     total = F.sum(as_money(c))

@@ -24,9 +24,10 @@ from retail_bi.plans import models as M
 from retail_bi.plans import profile as P
 from retail_bi.plans import quality as Q
 from retail_bi.plans import reports as R
+from retail_bi.plans import upserts as U
 from retail_bi.plans import views as V
+from retail_bi.plans.published import publish_views
 from retail_bi.plans.staging import file_order
-from retail_bi.plans.staging import stage_feed as _stage_feed
 from retail_bi.plans.warehouse import load_warehouse
 from retail_bi.plans.warehouse import warehouse_full_load as _warehouse_full_load
 from retail_bi.sources import raw_text as T
@@ -46,7 +47,7 @@ def _customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.product_sales(_full(spark, data_dir))
+    return V.product_sales(_full(spark, data_dir), product_name_lookup(spark, data_dir))
 
 
 # --- staging and loads
@@ -57,11 +58,6 @@ def stage_feed(spark: SparkSession, data_dir: str, load_ts: _dt.datetime = DEFAU
     return load_warehouse(spark, data_dir, load_ts).staged(spark)
 
 
-def stage_feed_unpublished(spark: SparkSession, data_dir: str, load_ts: _dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
-    """Staging computed straight from the feed, without publishing."""
-    return _stage_feed(S.feed_rows(spark, data_dir), S.feed_files(spark, data_dir), load_ts)
-
-
 def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_warehouse(spark, data_dir).table(spark, "customers")
 
@@ -111,13 +107,28 @@ def customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.product_name_lookup(_full(spark, data_dir))
+    return V.product_name_lookup(load_order_lines(spark, data_dir))
 
 
 def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return _product_sales(spark, data_dir)
 
 
+def publish_warehouse_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the loaded tables and views in the session for ad hoc SQL, and list them with their rows."""
+    tables = load_warehouse(spark, data_dir).tables(spark)
+    relations = {
+        "stg_orders": stage_feed(spark, data_dir),
+        **tables,
+        "agg_full_dataset": full_dataset(spark, data_dir),
+        "agg_market_sales": market_sales(spark, data_dir),
+        "agg_customers": customer_sales(spark, data_dir),
+        "temp_product_lu": product_name_lookup(spark, data_dir),
+        "agg_products": product_sales(spark, data_dir),
+    }
+    return publish_views(spark, relations)
+
+
 # --- business questions
 
 
@@ -293,27 +304,42 @@ def daily_delivery_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def file_delivery_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.file_delivery_history(
+        S.feed_files(spark, data_dir), S.feed_rows(spark, data_dir), S.feed_text(spark, data_dir)
+    )
+
+
 # --- incremental loads, registry, quarantine, erasure
 
 
-def _incremental(spark: SparkSession, data_dir: str) -> I.IncrementalRun:
-    return I.IncrementalRun(_staged(spark, data_dir))
+def _upserted(spark: SparkSession, data_dir: str, name: str, *needed: str) -> DataFrame:
+    """Table ``name`` of the earlier half of the files with the later half merged in."""
+    table = U.TABLES[name]
+    surrogate = [table.surrogate] if table.surrogate else []
+    tables = U.upsert_later_files(spark, _staged(spark, data_dir), I.new_run_folder(spark, "upserts"), [*needed, name])
+    return tables[name].select(*surrogate, *table.keys, *table.values, "inserted_at", "updated_at")
 
 
 def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _incremental(spark, data_dir).customers()
+    return _upserted(spark, data_dir, "customers")
 
 
 def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _incremental(spark, data_dir).orders()
+    return _upserted(spark, data_dir, "orders")
 
 
 def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _incremental(spark, data_dir).products()
+    return _upserted(spark, data_dir, "products")
 
 
 def upsert_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _incremental(spark, data_dir).order_lines()
+    return _upserted(spark, data_dir, "orders_products", "orders", "products")
+
+
+def upsert_replay(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Merge the same files twice and report what the second merge changed: nothing, if all is well."""
+    return U.upsert_replay(spark, _staged(spark, data_dir), folder or I.new_run_folder(spark, "upserts"))
 
 
 def register_files(
@@ -336,7 +362,14 @@ def quarantine_feed_rows(spark: SparkSession, data_dir: str, folder: str | None
 def delete_customer_cascade(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     tables = load_warehouse(spark, data_dir).tables(spark)
     target = folder or I.new_run_folder(spark, "erased")
-    return E.delete_customer_cascade(spark, tables, S.erasure_requests(spark, data_dir), target)
+    return E.write_reduced(spark, tables, E.cascade_delete(tables, S.erasure_requests(spark, data_dir)), target)
+
+
+def remove_orders_and_products(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the tables without the orders and products asked to be removed, and report what remains."""
+    tables = load_warehouse(spark, data_dir).tables(spark)
+    reduced = E.without_orders_and_products(tables, S.read_table(spark, data_dir, "removal_requests"))
+    return E.write_reduced(spark, tables, reduced, folder or I.new_run_folder(spark, "removed"))
 
 
 def erasure_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -388,7 +421,7 @@ def repeat_customer_rate_by_year(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def frequent_product_pairs(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
-    return A.frequent_product_pairs(_full(spark, data_dir), min_orders)
+    return A.frequent_product_pairs(load_order_lines(spark, data_dir), min_orders)
 
 
 def country_sales_rank_within_market(spark: SparkSession, data_dir: str) -> DataFrame:

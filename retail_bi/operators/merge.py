@@ -8,7 +8,7 @@ the key. One shuffle on the key, map-side combined, and no full outer join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SOURCE_TARGET = 0
@@ -22,51 +22,45 @@ def merge_latest(
     order: list[str],
     values: list[str],
     target_only: list[str] = (),
+    largest: list[str] = (),
 ) -> DataFrame:
     """Per key: ``values`` of the row greatest in ``order`` over both inputs.
 
     ``order`` columns must be non-NULL in both inputs. Output columns: keys,
-    the winner's order columns and values, ``target_only`` (from the target row, NULL for new keys),
-    ``in_target``, ``in_batch``, ``from_batch`` (the winner came from the
-    batch) and ``target_<value>`` (the target row's values, to detect
+    the winner's order columns and values, ``target_only`` (from the target row,
+    NULL for new keys), ``largest`` (the largest value over both inputs),
+    ``in_target``, ``from_batch`` (the winner came from the batch) and
+    ``target_<column>`` for values and ``largest`` (the target row's, to detect
     changes).
     """
-    target_only = list(target_only)
-    t = target.select(
-        *keys, *order, *values, *target_only, F.lit(SOURCE_TARGET).alias("__src")
-    )
+    compared = [*values, *largest]
+    t = target.select(*keys, *order, *compared, *target_only, F.lit(SOURCE_TARGET).alias("__src"))
     b = batch.select(
         *keys,
         *order,
-        *values,
+        *compared,
         *[F.lit(None).cast(target.schema[c].dataType).alias(c) for c in target_only],
         F.lit(SOURCE_BATCH).alias("__src"),
     )
-    both = t.unionByName(b)
     is_target = F.col("__src") == SOURCE_TARGET
-    winner = F.max(F.struct(*[F.col(c) for c in order], F.col("__src"), *[F.col(v) for v in values]))
-    target_row = F.max(
-        F.when(is_target, F.struct(*[F.col(c) for c in target_only + values]))
-    )
-    merged = both.groupBy(*keys).agg(
-        winner.alias("__w"),
-        target_row.alias("__t"),
+    merged = t.unionByName(b).groupBy(*keys).agg(
+        F.max(F.struct(*order, "__src", *values)).alias("__w"),
+        F.max(F.when(is_target, F.struct(*target_only, *compared))).alias("__t"),
         F.max(is_target).alias("in_target"),
-        F.max(~is_target).alias("in_batch"),
+        *[F.max(c).alias(c) for c in largest],
     )
     return merged.select(
         *keys,
-        *[F.col(f"__w.{c}").alias(c) for c in order],
-        *[F.col(f"__w.{v}").alias(v) for v in values],
+        *[F.col(f"__w.{c}").alias(c) for c in [*order, *values]],
         *[F.col(f"__t.{c}").alias(c) for c in target_only],
+        *largest,
         "in_target",
-        "in_batch",
         (F.col("__w.__src") == SOURCE_BATCH).alias("from_batch"),
-        *[F.col(f"__t.{v}").alias(f"target_{v}") for v in values],
+        *[F.col(f"__t.{c}").alias(f"target_{c}") for c in compared],
     )
 
 
-def changed(values: list[str]):
+def changed(values: list[str]) -> Column:
     """True when any value differs from the target row's (NULL-safe)."""
     cond = F.lit(False)
     for v in values:

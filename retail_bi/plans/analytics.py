@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retail_bi.functions import as_money, days_between, exact_sum, order_year, safe_ratio
+from retail_bi.functions import as_total, days_between, exact_sum, exact_total, order_year, safe_ratio
 from retail_bi.operators.components import bipartite_components
 from retail_bi.plans.views import VIEWS_CTE, with_year_month
 
@@ -113,14 +113,15 @@ def repeat_customer_rate_by_year(full: DataFrame) -> DataFrame:
     )
 
 
-def frequent_product_pairs(full: DataFrame, min_orders: int = 3) -> DataFrame:
+def frequent_product_pairs(lines: DataFrame, min_orders: int = 3) -> DataFrame:
     """Unordered product pairs bought together in at least ``min_orders`` orders.
 
     A pair can only be that frequent if both products are, so products in
     fewer baskets are dropped before the self-join (the a-priori rule).
     """
-    baskets = full.select("der_order_id", "product_id").filter(F.col("product_id").isNotNull()).distinct()
-    n_baskets = full.select("der_order_id").distinct().count()
+    # Loaded lines always have a product; the baskets are read four times below.
+    baskets = lines.select("der_order_id", "product_id").distinct().checkpoint()
+    n_baskets = baskets.select("der_order_id").distinct().count()
     frequent = (
         baskets.groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -142,7 +143,7 @@ def frequent_product_pairs(full: DataFrame, min_orders: int = 3) -> DataFrame:
 def country_sales_rank_within_market(market_sales: DataFrame) -> DataFrame:
     """Countries ranked by yearly sales inside their market, with share."""
     totals = market_sales.groupBy("market", "order_year", "country").agg(
-        F.sum(as_money("total_sales")).alias("__exact")
+        F.sum(as_total("total_sales")).alias("__exact")
     )
     market_total = F.sum("__exact").over(Window.partitionBy("market", "order_year"))
     rank = F.row_number().over(
@@ -248,7 +249,7 @@ def monthly_sales_forecast(market_sales: DataFrame, horizon: int = 6) -> DataFra
     aggregate; the future months are generated per market.
     """
     monthly = market_sales.groupBy("market", "order_year", "order_month").agg(
-        exact_sum("total_sales").alias("sales")
+        exact_total("total_sales").alias("sales")
     )
     t = (F.col("order_year") * 12 + F.col("order_month") - 1).cast("double")
     series = monthly.withColumn("t", t)

@@ -1,7 +1,7 @@
-"""Customer erasure: delete requested customers with their orders and lines.
+"""Delete requested customers, orders and products with what hangs off them.
 
 Deletes cascade like the declared foreign keys: a customer's orders go with
-it, and an order's lines with the order; products stay. Parquet has no
+it, and an order's or a product's lines with it. Parquet has no
 DELETE, so the reduced tables are written to a new location by anti joins
 and the published tables are left untouched.
 """
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retail_bi.plans.load import WAREHOUSE_CTE
-from retail_bi.schemas import TARGET_TABLES
+from retail_bi.schemas import ORDER_KEY, PRODUCT_KEY, TARGET_TABLES
 
 
 def requested_ids(requests: DataFrame) -> DataFrame:
@@ -35,11 +35,28 @@ def cascade_delete(tables: dict[str, DataFrame], requests: DataFrame) -> dict[st
     }
 
 
-def delete_customer_cascade(
-    spark: SparkSession, tables: dict[str, DataFrame], requests: DataFrame, folder: str
+def without_orders_and_products(tables: dict[str, DataFrame], requests: DataFrame) -> dict[str, DataFrame]:
+    """The four tables without the orders and products asked for, and without their lines.
+
+    A request names an order, a product or both; keys with a NULL name nothing.
+    """
+    asked = lambda name, key: tables[name].join(requests.select(*key).dropna().distinct(), key, "left_semi")
+    orders = asked("orders", ORDER_KEY).select("der_order_id")
+    products = asked("products", PRODUCT_KEY).select("der_product_id")
+    return {
+        "customers": tables["customers"],
+        "orders": tables["orders"].join(orders, "der_order_id", "left_anti"),
+        "products": tables["products"].join(products, "der_product_id", "left_anti"),
+        "orders_products": tables["orders_products"]
+        .join(orders, "der_order_id", "left_anti")
+        .join(products, "der_product_id", "left_anti"),
+    }
+
+
+def write_reduced(
+    spark: SparkSession, tables: dict[str, DataFrame], reduced: dict[str, DataFrame], folder: str
 ) -> DataFrame:
     """Write the reduced tables under ``folder``; report rows before and after."""
-    reduced = cascade_delete(tables, requests)
     rows = []
     for name in TARGET_TABLES:
         path = f"{folder}/{name}"
@@ -130,5 +147,22 @@ LEFT JOIN (SELECT customer_id, count(*) AS n FROM orders_products GROUP BY custo
        ON l.customer_id = r.customer_id"""
 
 
+_REMOVAL_CTE = """,
+kept_orders AS (SELECT * FROM orders o WHERE NOT EXISTS (
+    SELECT 1 FROM removal_requests r
+    WHERE r.order_id = o.order_id AND r.customer_id = o.customer_id AND r.order_date = o.order_date)),
+kept_products AS (SELECT * FROM products p WHERE NOT EXISTS (
+    SELECT 1 FROM removal_requests r WHERE r.product_id = p.product_id AND r.product_name = p.product_name)),
+kept_lines AS (SELECT l.* FROM orders_products l
+    JOIN kept_orders USING (der_order_id) JOIN kept_products USING (der_product_id))"""
+
+REMOVE_ORDERS_AND_PRODUCTS_SQL = f"WITH {WAREHOUSE_CTE}{_REMOVAL_CTE}\n" + "\nUNION ALL\n".join(
+    [
+        _cascade_row("customers", "customers"),
+        _cascade_row("orders", "kept_orders"),
+        _cascade_row("products", "kept_products"),
+        _cascade_row("orders_products", "kept_lines"),
+    ]
+)
 DELETE_CUSTOMER_CASCADE_SQL = _delete_cascade_sql()
 ERASURE_REQUEST_OUTCOMES_SQL = _erasure_outcomes_sql()

@@ -1,12 +1,4 @@
-"""Incremental loads: merge new feed files into existing tables.
-
-A batch of files is merged into the tables built from earlier files. Every
-table keeps the attributes of its key's winning line over both (latest line
-for customers and products; highest ``row_id``, then later file order, for
-orders and lines), keeps existing surrogate keys, numbers new keys above the
-current maximum, and records when a key was inserted and last updated. The
-merged tables equal a full load over all files, apart from surrogates.
-"""
+"""Keep a registry of loaded files, and set lines that miss a key aside."""
 
 from __future__ import annotations
 
@@ -17,185 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_bi.config import DEFAULT_LOAD_TS, path_exists, scratch_root
-from retail_bi.operators.latest import latest_per_key
-from retail_bi.operators.merge import changed, merge_latest
 from retail_bi.operators.sequence import with_sequence_id
-from retail_bi.plans.staging import valid_lines
-from retail_bi.schemas import LINE_KEY, ORDER_KEY, PRODUCT_KEY, REQUIRED_KEY_COLUMNS
-
-TARGET_LOAD_TS = DEFAULT_LOAD_TS
-BATCH_LOAD_TS = DEFAULT_LOAD_TS + _dt.timedelta(days=1)
-
-ORDER_ATTRS = ["priority", "city", "state", "country", "region"]
-PRODUCT_ATTRS = ["category", "subcategory"]
-CUSTOMER_ATTRS = ["customer_name", "segment", "market"]
-LINE_ATTRS = ["quantity", "sale_amt", "discount", "profit", "ship_date", "ship_mode", "ship_cost"]
-
-
-def split_by_file_order(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Earlier half of the files (rounded down) and the later half."""
-    files = staged.agg(F.count_distinct("file_id")).first()[0] or 0
-    last_target_file = files // 2
-    # file_id is the dense rank of a file in file order.
-    earlier = staged.filter(F.col("file_id") <= last_target_file)
-    later = staged.filter(F.col("file_id") > last_target_file)
-    return earlier, later
-
-
-def _row_order(df: DataFrame) -> DataFrame:
-    return df.withColumn("row_id_missing", F.col("row_id").isNull()).withColumn(
-        "row_id_value", F.coalesce(F.col("row_id"), F.lit(0).cast("long"))
-    )
-
-
-ROW_ORDER = ["row_id_missing", "row_id_value", "record_id"]
-
-
-def customer_state(valid: DataFrame) -> DataFrame:
-    """Per customer: attributes of the latest line and that line's id."""
-    return latest_per_key(valid, ["customer_id"], [F.col("id")], CUSTOMER_ATTRS + ["id"]).withColumnRenamed(
-        "id", "record_id"
-    )
-
-
-def order_state(valid: DataFrame) -> DataFrame:
-    w = latest_per_key(
-        _row_order(valid),
-        ORDER_KEY,
-        [F.col("row_id_missing"), F.col("row_id_value"), F.col("id")],
-        ORDER_ATTRS + ["row_id_missing", "row_id_value", "id"],
-    )
-    return w.withColumnRenamed("id", "record_id")
-
-
-def product_state(valid: DataFrame) -> DataFrame:
-    return latest_per_key(valid, PRODUCT_KEY, [F.col("id")], PRODUCT_ATTRS + ["id"]).withColumnRenamed(
-        "id", "record_id"
-    )
-
-
-def line_state(valid: DataFrame) -> DataFrame:
-    w = latest_per_key(
-        _row_order(valid).withColumnRenamed("sales", "sale_amt"),
-        LINE_KEY,
-        [F.col("row_id_missing"), F.col("row_id_value"), F.col("id")],
-        LINE_ATTRS + ["row_id_missing", "row_id_value", "id"],
-    )
-    return w.withColumn("discount", F.col("discount").cast("double")).withColumnRenamed("id", "record_id")
-
-
-def _audit(merged: DataFrame, t1: _dt.datetime, t2: _dt.datetime, updated: F.Column) -> DataFrame:
-    return merged.withColumn(
-        "inserted_at",
-        F.when(F.col("in_target"), F.lit(t1)).otherwise(F.lit(t2)).cast("timestamp_ntz"),
-    ).withColumn("updated_at", F.when(updated, F.lit(t2).cast("timestamp_ntz")))
-
-
-def _number_new_keys(merged: DataFrame, surrogate: str, keys: list[str]) -> DataFrame:
-    """Keep target surrogates; number new keys above the target maximum in
-    key order."""
-    known = merged.filter(F.col(surrogate).isNotNull())
-    new = merged.filter(F.col(surrogate).isNull()).drop(surrogate)
-    top = known.agg(F.max(surrogate)).first()[0] or 0
-    numbered = with_sequence_id(new, keys, name=surrogate, start=int(top) + 1)
-    return known.unionByName(numbered)
-
-
-def upsert_customers(target: DataFrame, batch_valid: DataFrame, t1=TARGET_LOAD_TS, t2=BATCH_LOAD_TS) -> DataFrame:
-    merged = merge_latest(target, customer_state(batch_valid), ["customer_id"], ["record_id"], CUSTOMER_ATTRS)
-    return _audit(merged, t1, t2, F.col("in_batch")).select(
-        "customer_id", *CUSTOMER_ATTRS, "inserted_at", "updated_at"
-    )
-
-
-def upsert_orders(target: DataFrame, batch_valid: DataFrame, t1=TARGET_LOAD_TS, t2=BATCH_LOAD_TS) -> DataFrame:
-    merged = merge_latest(
-        target,
-        order_state(batch_valid),
-        ORDER_KEY,
-        ["row_id_missing", "row_id_value", "record_id"],
-        ORDER_ATTRS,
-        ["der_order_id"],
-    )
-    numbered = _number_new_keys(merged, "der_order_id", ORDER_KEY)
-    return _audit(numbered, t1, t2, F.col("in_batch")).select(
-        "der_order_id", *ORDER_KEY, *ORDER_ATTRS, "inserted_at", "updated_at"
-    )
-
-
-def upsert_products(target: DataFrame, batch_valid: DataFrame, t1=TARGET_LOAD_TS, t2=BATCH_LOAD_TS) -> DataFrame:
-    merged = merge_latest(
-        target, product_state(batch_valid), PRODUCT_KEY, ["record_id"], PRODUCT_ATTRS, ["der_product_id"]
-    )
-    numbered = _number_new_keys(merged, "der_product_id", PRODUCT_KEY)
-    return _audit(numbered, t1, t2, F.col("in_batch")).select(
-        "der_product_id", *PRODUCT_KEY, *PRODUCT_ATTRS, "inserted_at", "updated_at"
-    )
-
-
-def upsert_order_lines(
-    target: DataFrame,
-    batch_valid: DataFrame,
-    orders: DataFrame,
-    products: DataFrame,
-    t1=TARGET_LOAD_TS,
-    t2=BATCH_LOAD_TS,
-) -> DataFrame:
-    """Merge lines; a batch line replaces the target's only if it wins."""
-    merged = merge_latest(
-        target,
-        line_state(batch_valid),
-        LINE_KEY,
-        ["row_id_missing", "row_id_value", "record_id"],
-        LINE_ATTRS,
-    )
-    updated = F.col("from_batch") & (~F.col("in_target") | changed(LINE_ATTRS))
-    audited = _audit(merged, t1, t2, updated)
-    resolved = audited.join(orders.select("der_order_id", *ORDER_KEY), ORDER_KEY).join(
-        products.select("der_product_id", *PRODUCT_KEY), PRODUCT_KEY
-    )
-    return resolved.select(
-        "der_order_id", "der_product_id", *LINE_KEY, *LINE_ATTRS, "inserted_at", "updated_at"
-    )
-
-
-class IncrementalRun:
-    """The earlier files loaded as the existing tables, the later as a batch."""
-
-    def __init__(self, staged: DataFrame, t1=TARGET_LOAD_TS, t2=BATCH_LOAD_TS):
-        earlier, later = split_by_file_order(staged)
-        self.t1, self.t2 = t1, t2
-        self.target_valid = valid_lines(earlier)
-        self.batch_valid = valid_lines(later)
-
-    def target_customers(self) -> DataFrame:
-        return customer_state(self.target_valid)
-
-    def target_orders(self) -> DataFrame:
-        state = order_state(self.target_valid)
-        return with_sequence_id(state, ORDER_KEY, name="der_order_id")
-
-    def target_products(self) -> DataFrame:
-        state = product_state(self.target_valid)
-        return with_sequence_id(state, PRODUCT_KEY, name="der_product_id")
-
-    def target_lines(self) -> DataFrame:
-        return line_state(self.target_valid)
-
-    def customers(self) -> DataFrame:
-        return upsert_customers(self.target_customers(), self.batch_valid, self.t1, self.t2)
-
-    def orders(self) -> DataFrame:
-        return upsert_orders(self.target_orders(), self.batch_valid, self.t1, self.t2)
-
-    def products(self) -> DataFrame:
-        return upsert_products(self.target_products(), self.batch_valid, self.t1, self.t2)
-
-    def order_lines(self) -> DataFrame:
-        return upsert_order_lines(
-            self.target_lines(), self.batch_valid, self.orders(), self.products(), self.t1, self.t2
-        ).drop("der_order_id", "der_product_id")
-
+from retail_bi.schemas import REQUIRED_KEY_COLUMNS
 
 # --- file registry
 

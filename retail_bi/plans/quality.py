@@ -188,8 +188,40 @@ def daily_delivery_volume(feed_files: DataFrame, feed_rows: DataFrame, feed_text
     )
 
 
+def file_delivery_history(feed_files: DataFrame, feed_rows: DataFrame, feed_text: DataFrame) -> DataFrame:
+    """Every delivery with its file's actual data lines, and whether the file had come before."""
+    text = feed_text.filter((F.col("line_no") != 1) & (F.col("line") != ""))
+    counts = (
+        feed_rows.select("file_name", "line_no")
+        .unionByName(text.select("file_name", "line_no"))
+        .groupBy("file_name")
+        .agg(F.count_distinct("line_no").alias("lines"))
+    )
+    first = feed_files.groupBy("file_name").agg(F.min("delivered_at").alias("first_delivered_at"))
+    return (
+        feed_files.join(first, "file_name")
+        .join(counts, "file_name", "left")
+        .withColumn("actual_rows", F.coalesce("lines", F.lit(0).cast("long")))
+        .select(
+            *feed_files.columns,
+            "actual_rows",
+            (F.col("declared_rows") == F.col("actual_rows")).alias("count_ok"),
+            (F.col("delivered_at") > F.col("first_delivered_at")).alias("redelivery"),
+        )
+    )
+
+
 # --- DuckDB statements computing the same checks, for tests of this module.
 
+FILE_DELIVERY_HISTORY_SQL = """WITH lines AS (
+    SELECT file_name, line_no FROM feed_rows
+    UNION SELECT file_name, line_no FROM feed_text WHERE line_no <> 1 AND line <> ''
+), counts AS (SELECT file_name, count(*) AS n FROM lines GROUP BY file_name)
+SELECT f.file_name, f.sender, f.delivered_at, f.declared_rows, f.window_start, f.window_end,
+       coalesce(n, 0) AS actual_rows, f.declared_rows = coalesce(n, 0) AS count_ok,
+       f.delivered_at > min(f.delivered_at) OVER (PARTITION BY f.file_name) AS redelivery
+FROM feed_files f LEFT JOIN counts USING (file_name)"""
+
 UNREGISTERED_FILE_ROWS_SQL = """SELECT file_name, count(DISTINCT line_no) AS lines,
        min(line_no) AS first_line, max(line_no) AS last_line
 FROM feed_rows WHERE file_name NOT IN (SELECT file_name FROM feed_files)

@@ -14,13 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retail_bi.functions import exact_sum, month_abbr
+from retail_bi.functions import exact_total, month_abbr
 from retail_bi.operators.topk import top_k_per_group
 from retail_bi.plans.views import VIEWS_CTE
 
 
 def _reaggregate(df: DataFrame, keys: list[str], measure: str, name: str) -> DataFrame:
-    return df.groupBy(*keys).agg(exact_sum(measure).alias(name))
+    return df.groupBy(*keys).agg(exact_total(measure).alias(name))
 
 
 def yearly_sales(market_sales: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def customer_yearly_sales(
     return (
         customer_sales.filter(F.col("country") == country)
         .groupBy("order_year", "customer_id", "customer_name")
-        .agg(exact_sum("total_sales").alias("total_sales"))
+        .agg(exact_total("total_sales").alias("total_sales"))
     )
 
 
@@ -167,13 +167,15 @@ def negative_profit_by_year(product_sales: DataFrame) -> DataFrame:
 
 def profit_scenarios(product_sales: DataFrame) -> DataFrame:
     """Yearly profit over all product-months and over profitable ones only."""
-    every = _reaggregate(product_sales, ["order_year"], "total_profit", "total_profit")
-    positive = _reaggregate(
-        product_sales.filter(F.col("total_profit") > 0), ["order_year"], "total_profit", "total_profit"
+    profit = F.col("total_profit")
+    totals = product_sales.groupBy("order_year").agg(
+        exact_total(profit).alias("every"), exact_total(F.when(profit > 0, profit)).alias("positive")
+    )
+    scenario = lambda only, total: F.struct(F.lit(only).alias("positive_profit_only"), F.col(total).alias("total_profit"))
+    return totals.select("order_year", F.inline(F.array(scenario(False, "every"), scenario(True, "positive")))).filter(
+        # A year without any profitable product-month has no such row.
+        ~F.col("positive_profit_only") | F.col("total_profit").isNotNull()
     )
-    return every.withColumn("positive_profit_only", F.lit(False)).unionByName(
-        positive.withColumn("positive_profit_only", F.lit(True))
-    ).select("order_year", "positive_profit_only", "total_profit")
 
 
 # --- DuckDB statements computing the same reports, for tests of this module.

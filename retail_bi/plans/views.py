@@ -46,7 +46,9 @@ def full_dataset(tables: dict[str, DataFrame]) -> DataFrame:
     """Order lines joined to their order, product and the order's customer.
 
     Order columns come from the order, product columns from the product,
-    customer_name, segment and market from the customer.
+    customer_name, segment and market from the customer. Customers are joined
+    to orders, not to lines: lines would meet in one task for each customer,
+    and stay there for whatever is counted by customer.
     """
     lines = tables["orders_products"].select(
         "der_order_id",
@@ -75,9 +77,8 @@ def full_dataset(tables: dict[str, DataFrame]) -> DataFrame:
     )
     customers = tables["customers"].select("customer_id", "customer_name", "segment", "market")
     return (
-        lines.join(orders, "der_order_id")
+        lines.join(orders.join(customers, "customer_id"), "der_order_id")
         .join(products, "der_product_id")
-        .join(customers, "customer_id")
         .select(*FULL_DATASET_COLUMNS)
     )
 
@@ -111,19 +112,17 @@ def customer_sales(full: DataFrame) -> DataFrame:
     )
 
 
-def product_name_lookup(full: DataFrame) -> DataFrame:
+def product_name_lookup(lines: DataFrame) -> DataFrame:
     """Per product_id, the sold variant's name with the highest der_product_id."""
-    return latest_per_key(full, ["product_id"], [F.col("der_product_id")], ["product_name"])
+    return latest_per_key(lines, ["product_id"], [F.col("der_product_id")], ["product_name"])
 
 
-def product_sales(full: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
+def product_sales(full: DataFrame, lookup: DataFrame) -> DataFrame:
     """Monthly discount, profit, quantity and sales per product, canonical name.
 
     Category and subcategory stay each variant's own, so an id can have two
     rows in a month.
     """
-    if lookup is None:
-        lookup = product_name_lookup(full)
     named = with_year_month(full.drop("product_name")).join(lookup, "product_id")
     return named.groupBy(
         "product_id", "product_name", "category", "subcategory", "order_year", "order_month"

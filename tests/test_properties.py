@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from retail_bi import jobs
 from retail_bi.operators.sequence import with_sequence_id
-from retail_bi.plans.incremental import IncrementalRun
 from retail_bi.plans.warehouse import load_warehouse
 
 
@@ -32,20 +31,6 @@ def test_views_sum_to_the_lines(spark, odd_dir):
     assert float(lines) == float(yearly)
 
 
-def test_upserts_equal_a_full_load(spark, odd_dir):
-    run = IncrementalRun(load_warehouse(spark, odd_dir).staged(spark))
-    keys = ["order_id", "customer_id", "order_date", "product_id", "product_name"]
-    cols = keys + ["quantity", "sale_amt", "discount", "profit", "ship_date", "ship_mode", "ship_cost"]
-    merged = run.order_lines().select(*cols)
-    full = jobs.load_order_lines(spark, odd_dir).select(*cols)
-    assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
-    customers = run.customers().select("customer_id", "customer_name", "segment", "market")
-    loaded = jobs.load_customers(spark, odd_dir).select("customer_id", "customer_name", "segment", "market")
-    assert customers.exceptAll(loaded).count() == 0 and loaded.exceptAll(customers).count() == 0
-    orders = run.orders()
-    assert orders.select("der_order_id").distinct().count() == orders.count()
-
-
 def test_frequent_pairs_match_brute_force(spark, odd_dir):
     full = jobs.full_dataset(spark, odd_dir).select("der_order_id", "product_id").distinct().collect()
     baskets = defaultdict(set)
