@@ -78,6 +78,7 @@ class DocumentEncoder:
         self.end = np.array([] if end_id is None else [end_id], "<u4")
         self.specials = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.by_word = self._ids(" x\ty\n") == self._ids("x") + self._ids("y") and self._ids("X") == self._ids("x")
+        self.parts_marks = self._ids("word, x. ") == [i for part in ("word", ",", "x", ".") for i in self._ids(part)]
         self.separator = self._ids("|")
         self.known = _KnownWords()
 
@@ -108,6 +109,8 @@ class DocumentEncoder:
         return at
 
     def _looked_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if self.parts_marks:  # a word is the same with and without a mark after it
+            texts = pc.replace_substring_regex(texts, r"([a-z])([,.;:!?])(\s|$)", r"\1 \2\3")
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
         at = self._places(coded.dictionary.to_pylist())
