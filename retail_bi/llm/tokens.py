@@ -24,6 +24,7 @@ from retail_bi.sources.tables import read_table
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 #: Text handed to the word lookup at once, and words that a task remembers (about 35 bytes each).
+#: A block with more distinct words than that is remembered whole until the next new word.
 _BLOCK_BYTES = 1_000_000
 _MAX_WORDS = 300_000
 
@@ -44,8 +45,6 @@ class _KnownWords:
         return at, self.hashes[at] == hashes
 
     def add(self, hashes: np.ndarray, ids: list[np.ndarray]) -> None:
-        if len(self.hashes) + len(hashes) > _MAX_WORDS:
-            self.__init__()
         order = np.argsort(hashes)
         size = np.fromiter(map(len, ids), np.int32, len(ids))
         first = self.used + np.cumsum(size, dtype=np.int64) - size
@@ -102,11 +101,14 @@ class DocumentEncoder:
         """Places of all ``words`` among the known ones, after learning the new ones."""
         hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
         at, known = self.known.find(hashes)
-        while not known.all():  # twice if there were too many words, and all had to be forgotten
-            new = np.flatnonzero(~known)
-            self.known.add(hashes[new], self._encode_words([words[i] for i in new.tolist()]))
-            at, known = self.known.find(hashes)
-        return at
+        if known.all():
+            return at
+        if len(self.known.hashes) + np.count_nonzero(~known) > _MAX_WORDS:
+            self.known = _KnownWords()
+            known[:] = False  # the words of this block that were known are learnt again with the others
+        new = np.flatnonzero(~known)
+        self.known.add(hashes[new], self._encode_words([words[i] for i in new.tolist()]))
+        return self.known.find(hashes)[0]
 
     def _looked_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self.parts_marks:  # a word is the same with and without a mark after it
