@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from retail_bi.config import scratch_root
 from retail_bi.llm.contamination import benchmark_passages
 from retail_bi.llm.lines import remove_repeated_passages
-from retail_bi.llm.packing import place_documents
+from retail_bi.llm.packing import pack_documents
 from retail_bi.llm.quality import good_documents
 from retail_bi.llm.simhash import without_near_duplicates
 from retail_bi.sources.tables import read_table
@@ -43,8 +43,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents' tokens in training sequences."""
-    return place_documents(docs)
+    """Encode the documents and pack their token ids into training sequences."""
+    return pack_documents(docs)
 
 
 STAGES = [
@@ -57,7 +57,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the documents of ``sf_dir`` through all stages; returns the packed pieces."""
+    """Take the documents of ``sf_dir`` through all stages; returns the packed pieces with their token ids."""
     folder = f"{scratch_root(spark)}/corpus-{uuid.uuid4().hex}"
     rows = read_table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):

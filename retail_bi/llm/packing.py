@@ -201,18 +201,8 @@ def pack_documents(docs: DataFrame, **options) -> DataFrame:
     return pack_pieces(encode_pieces(docs, **options), options.get("capacity", CAPACITY))
 
 
-def place_documents(docs: DataFrame, **options) -> DataFrame:
-    """Like ``pack_documents``, with ``ids_crc32``, a checksum of each piece's ids, in place of the ids.
-
-    The ids follow from the text, so a training job that encodes it anew can
-    check them, and no ids are moved.
-    """
-    pieces = encode_pieces(docs, **options).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_pieces(pieces, options.get("capacity", CAPACITY))
-
-
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where each piece of every document lies in sequences of 2,048 tokens."""
-    return place_documents(read_table(spark, sf_dir, "documents")).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
+    """Where each piece of every document lies in sequences of 2,048 tokens, with a checksum of its packed ids."""
+    return pack_documents(read_table(spark, sf_dir, "documents")).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
     )

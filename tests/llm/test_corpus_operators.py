@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import pack_sequences
 from retail_bi.llm.chat import format_conversations, read_turns, trained_text
 from retail_bi.llm.contamination import benchmark_passages
 from retail_bi.llm.licenses import license_notices
@@ -95,6 +96,13 @@ def test_packing_loses_nothing_and_leaves_no_gaps(docs, rows, empty):
     assert pack_documents(empty).count() == 0
 
 
+def test_last_stage_gives_the_token_ids(spark, docs, rows):
+    found = defaultdict(bytes)
+    for r in sorted(pack_sequences(spark, docs.filter("doc_id < 6"), "").collect(), key=lambda r: (r.doc_id, r.piece)):
+        found[r.doc_id] += r.ids
+    assert found == {i: b"".join(t.to_bytes(4, "little") for t in [*ids, 0]) for i, ids in ids_of(rows[:6])}
+
+
 def test_plan_packs_as_well_as_best_fit_decreasing():
     for _ in range(30):
         counts = Counter(RANDOM.choices(range(1, 101), k=RANDOM.randint(1, 400)))
