@@ -182,6 +182,25 @@ def test_repeated_passages_stay_once(spark, empty):
     assert remove_repeated_passages(empty).count() == 0
 
 
+def test_short_lines_of_a_repeated_passage_all_go(spark):
+    texts, expected = [], []
+    for lines in (2, 3, 4, 5, 8):
+        for _ in range(10):
+            passage = [" ".join(RANDOM.choices(WORDS, k=RANDOM.randint(3, 12))) for _ in range(lines - 1)]
+            passage.insert(RANDOM.randrange(lines), " ".join(RANDOM.choices(WORDS, k=max(3, 50 - len(" ".join(passage).split())))))
+            for copy in range(2):
+                before, after = prose(60), prose(60)
+                texts.append("\n".join([before, *passage, after]))
+                expected.append("\n".join([before, after]) if copy else texts[-1])
+    # Lines that repeat within a text: the first passage of 50 words stays whole.
+    texts.append("\n".join(["ten words that stand here again and again and again"] * 40))
+    expected.append("\n".join(texts[-1].split("\n")[:5]))
+    made = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], SCHEMA)
+    found = {r.doc_id: r for r in remove_repeated_passages(made).collect()}
+    assert [found[i].text for i in range(len(texts))] == expected
+    assert all(r.removed_lines == texts[i].count("\n") - r.text.count("\n") for i, r in found.items())
+
+
 def test_secrets_by_form_and_by_entropy(spark):
     # Made up for the test; none of these was ever valid.
     texts = ['é token = "abc123XYZ"', "AKIA" + "A1" * 9, "key q7Zp0xW3vB9nK2mT5rLd8 end", "0123456789abcdef0123456789", "password: abc", None, ""]
