@@ -2,8 +2,8 @@ r"""Credentials in texts, by their form and by the randomness of their character
 
 Known forms (assignments to a password or token, access key ids, long
 hexadecimal strings) are found by patterns. Strings of no known form are
-candidates if they are long and mix letters with digits: a window slides over
-them, and they are reported if its Shannon entropy reaches what random strings
+candidates if they are long and mix letters with digits, or are letters with
+capitals inside: a window slides over them, and they are reported if its Shannon entropy reaches what random strings
 of their character class have. Everything is built from Spark expressions.
 """
 
@@ -30,23 +30,31 @@ class CharacterClass(NamedTuple):
     min_entropy: float
 
 
-#: The first class that a candidate fits decides.
+#: The first class that a candidate fits decides. Fewer different characters carry
+#: fewer bits: of 20 random letters and digits, 1% have less than their class asks for.
 CLASSES = (
     CharacterClass("hex", r"[0-9a-fA-F]+", 2.9),
-    CharacterClass("alphanumeric", r"[0-9A-Za-z]+", 3.7),
+    CharacterClass("lower case", r"[0-9a-z]+", 3.38),
+    CharacterClass("upper case", r"[0-9A-Z]+", 3.34),
+    CharacterClass("letters", r"[A-Za-z]+", 3.58),
+    CharacterClass("alphanumeric", r"[0-9A-Za-z]+", 3.64),
     CharacterClass("base64", r"[0-9A-Za-z+/_=-]+", 3.8),
 )
-CANDIDATE = r"(?<![0-9A-Za-z+/_=-])(?=[0-9+/_=-]*[A-Za-z])(?=[A-Za-z+/_=-]*[0-9])[0-9A-Za-z+/_=-]{20,}"
+_WITH_DIGIT = r"(?=[0-9+/_=-]*[A-Za-z])(?=[A-Za-z+/_=-]*[0-9])"
+_CAPITALS_INSIDE = r"(?=[A-Za-z][a-z]*[A-Z])(?=[A-Za-z]+(?![0-9A-Za-z+/_=-]))"
+CANDIDATE = rf"(?<![0-9A-Za-z+/_=-])(?:{_WITH_DIGIT}|{_CAPITALS_INSIDE})[0-9A-Za-z+/_=-]{{20,}}"
 WINDOW = 20
 
 #: High-entropy strings that are no secrets: alphabets, counting digits, content
-#: hashes named as such, UUIDs, and keys that documentation marks as examples.
+#: hashes named as such, UUIDs, keys that documentation marks as examples, and
+#: names of capitalised words.
 ALLOWED = (
     r"(?i)abcdefghij",
     r"0123456789",
     r"(?i)^(sha(1|256|384|512)|md5)[-_=]",
     r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$",
     r"(?i)example|placeholder|dummy",
+    r"^[a-z]*(?:[A-Z]+[a-z]{3,})+$",
 )
 
 _SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"

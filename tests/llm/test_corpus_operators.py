@@ -209,6 +209,18 @@ def test_secrets_by_form_and_by_entropy(spark):
     assert found == [[("assign", 2, 20)], [("access", 0, 22)], [("entropy", 4, 25)], [("hex", 0, 26)], [], [], []]
 
 
+def test_random_strings_of_every_class_are_secrets(spark):
+    # Random strings made for the test; none was ever a credential.
+    lower, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    kinds = {"lower": lower + digits, "base32": lower.upper() + "234567", "letters": lower + lower.upper(), "base62": lower + lower.upper() + digits}
+    made = random.Random(11)
+    rows = [(kind, "".join(made.choices(characters, k=20))) for kind, characters in kinds.items() for _ in range(500)]
+    words = [("word", w) for w in ("Rindfleischetikettierungsgesetz", "AbstractAsyncContextManager", "aaaaaaaaaaaaaaaaaaaa1")]
+    table = spark.createDataFrame(rows + words, "kind string, t string")
+    found = Counter(r.kind for r in table.filter(F.size(secret_spans(F.concat(F.lit("key "), "t"))) > 0).collect())
+    assert all(found[kind] >= 485 for kind in kinds) and not found["word"]
+
+
 def test_votes_find_the_bad_texts(docs, empty):
     counts = {"++++": 900, "+-+-": 40, "--++": 40, "+0++": 15, "-+++": 3}
     quality = estimate_quality(counts)
