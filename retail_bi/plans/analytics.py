@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retail_bi.functions import as_total, days_between, exact_sum, exact_total, order_year, safe_ratio
+from retail_bi.functions import as_money, as_total, days_between, exact_sum, exact_total, order_year, safe_ratio
 from retail_bi.operators.components import bipartite_components
 from retail_bi.plans.views import VIEWS_CTE, with_year_month
 
