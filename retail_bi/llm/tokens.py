@@ -115,7 +115,7 @@ class DocumentEncoder:
             texts = pc.replace_substring_regex(texts, r"([a-z])([,.;:!?])(\s|$)", r"\1 \2\3")
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        at = self._places(coded.dictionary.to_pylist())
+        at = self._places(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         known = self.known
         size = np.append(known.size[at], len(self.end)).astype(np.int64)
         first = np.append(known.first[at], 0)
