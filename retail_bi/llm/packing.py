@@ -7,20 +7,24 @@ sequence; smaller ones then go where they leave the least room. The result is a
 short list of runs such as "the first 5,000 pieces of 700 tokens go to
 sequences 0 to 4,999, after the large piece", by which every piece finds its
 place from its length and its number among the pieces of that length.
+
+The ids are written once, by the tasks that encode them; each task numbers its
+own pieces of each length. Only counts move between tasks after that.
 """
 
 from __future__ import annotations
 
+import uuid
 from bisect import bisect_left, insort
 from collections import defaultdict
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retail_bi.llm.numbering import number_within
+from retail_bi.config import configure_session, scratch_root
 from retail_bi.llm.tokens import encoder, tokenizer_path
 from retail_bi.sources.tables import read_table
 
@@ -134,71 +138,88 @@ def encode_pieces(
     """Token ids of every document with ``end_id`` after them, cut where they pass ``capacity``.
 
     Returns ``id_col``, piece (from 0), start (ids of the document before the
-    piece), length, and ids (little-endian unsigned 32-bit). A null text counts
-    as empty and gives one piece that holds just ``end_id``. Rows with the same
-    or a null id are packed each on their own.
+    piece), length, ids (little-endian unsigned 32-bit), task, and task_rank: the
+    piece's number, from 0, among the task's pieces of its length. A null text
+    counts as empty and gives one piece that holds just ``end_id``. Rows with the
+    same or a null id are packed each on their own.
     """
-    path, step = tokenizer_path(tokenizer), 4 * capacity
+    configure_session(docs.sparkSession)
+    path = tokenizer_path(tokenizer)
 
     def pieces(batches):
+        seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
             row = 0
             for flat, ends in encoder(path, end_id).encode(batch.column(1)):
-                ids, start = memoryview(flat.tobytes()), 0
-                rows, numbers, parts = [], [], []
-                for end in ends.tolist():
-                    for number, at in enumerate(range(4 * start, 4 * end, step)):
-                        rows.append(row)
-                        numbers.append(number)
-                        parts.append(ids[at : min(at + step, 4 * end)])
-                    row, start = row + 1, end
-                number = np.array(numbers, np.int32)
+                sizes = np.diff(ends, prepend=0)
+                per_text = -(-sizes // capacity)
+                text = np.repeat(np.arange(len(ends)), per_text)
+                number = np.arange(len(text)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
+                length = np.minimum(sizes[text] - number * capacity, capacity)
+                order = np.argsort(length, kind="stable")
+                ordered = length[order]
+                rank = np.empty(len(length), np.int64)
+                rank[order] = np.arange(len(length)) - np.searchsorted(ordered, ordered) + seen[ordered]
+                seen += np.bincount(length, minlength=capacity + 1)
+                offsets = pa.py_buffer((4 * np.append(0, np.cumsum(length))).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0).take(pa.array(rows, pa.int64())),
-                        pa.array(number),
-                        pa.array(number.astype(np.int64) * capacity),
-                        pa.array([len(x) // 4 for x in parts], pa.int64()),
-                        pa.array(parts, pa.binary()),
+                        batch.column(0).take(pa.array(row + text)),
+                        pa.array(number.astype(np.int32)),
+                        pa.array(number * capacity),
+                        pa.array(length),
+                        pa.Array.from_buffers(pa.binary(), len(length), [None, offsets, pa.py_buffer(flat)]),
+                        batch.column(2).take(pa.array(row + text)),
+                        pa.array(rank),
                     ],
-                    names=["id", "piece", "start", "length", "ids"],
+                    names=["id", "piece", "start", "length", "ids", "task", "task_rank"],
                 )
+                row += len(ends)
 
     kind = docs.schema[id_col].dataType.simpleString()
     return (
-        docs.select(F.col(id_col).alias("id"), text_col)
-        .mapInArrow(pieces, f"id {kind}, piece int, start long, length long, ids binary")
+        docs.select(F.col(id_col).alias("id"), text_col, F.spark_partition_id().alias("task"))
+        .mapInArrow(pieces, f"id {kind}, piece int, start long, length long, ids binary, task int, task_rank long")
         .withColumnRenamed("id", id_col)
     )
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Add ``sequence_id`` and ``offset``: where each piece of ``length`` 1 to ``capacity`` goes.
+    """Replace ``task`` and ``task_rank`` by ``sequence_id`` and ``offset``: where each piece goes.
 
-    Other columns are carried along. The pieces of a sequence lie side by side
-    from offset 0, without gaps or overlaps. An empty table stays empty.
+    ``pieces`` must be a stored table, so that its numbers are settled; other
+    columns are carried along. The pieces of a sequence lie side by side from
+    offset 0, without gaps or overlaps. An empty table stays empty. Spark sends
+    the tasks' counts of each length to all others while they are small, and
+    only beyond that moves the pieces to them.
     """
-    ranked = number_within(pieces, "length", "length_rank")
-    counts = dict(ranked.groupBy("length").count().collect())  # at most a row for each length up to the capacity
-    runs = plan_packing(counts, capacity)
-    plan = pieces.sparkSession.createDataFrame(
-        runs, "run_length long, first_rank long, last_rank long, first_sequence long, per_sequence long, first_offset long"
+    spark = pieces.sparkSession
+    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    counted = pieces.groupBy("length", "task").count()
+    folder = f"{scratch_root(spark)}/piece-counts-{uuid.uuid4().hex}"
+    counted.withColumn("before", F.coalesce(F.sum("count").over(earlier), F.lit(0))).write.parquet(folder)
+    counted = spark.read.parquet(folder)
+    counts = dict(counted.groupBy("length").agg(F.sum("count")).collect())  # at most a row for each length up to the capacity
+    plan = spark.createDataFrame(
+        plan_packing(counts, capacity),
+        "run_length long, first_rank long, last_rank long, first_sequence long, per_sequence long, first_offset long",
     )
-    rank = F.col("length_rank") - F.col("first_rank")
+    number = F.col("before") + F.col("task_rank")
+    rank = number - F.col("first_rank")
     return (
-        ranked.join(
-            F.broadcast(plan),
-            (F.col("length") == F.col("run_length")) & F.col("length_rank").between(F.col("first_rank"), F.col("last_rank")),
-        )
+        pieces.join(counted.drop("count"), ["length", "task"])
+        .join(F.broadcast(plan), (F.col("length") == F.col("run_length")) & number.between(F.col("first_rank"), F.col("last_rank")))
         .withColumn("sequence_id", F.col("first_sequence") + F.floor(rank / F.col("per_sequence")))
         .withColumn("offset", F.col("first_offset") + rank % F.col("per_sequence") * F.col("length"))
-        .drop("length_rank", *plan.columns)
+        .select(*(c for c in pieces.columns if c not in ("task", "task_rank")), "sequence_id", "offset")
     )
 
 
 def pack_documents(docs: DataFrame, **options) -> DataFrame:
     """Encode and pack documents: the pieces of ``encode_pieces`` with their ids and places."""
-    return pack_pieces(encode_pieces(docs, **options), options.get("capacity", CAPACITY))
+    folder = f"{scratch_root(docs.sparkSession)}/pieces-{uuid.uuid4().hex}"
+    encode_pieces(docs, **options).write.parquet(folder)
+    return pack_pieces(docs.sparkSession.read.parquet(folder), options.get("capacity", CAPACITY))
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
