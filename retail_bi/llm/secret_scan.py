@@ -3,13 +3,15 @@ r"""Credentials in texts, by their form and by the randomness of their character
 Known forms (assignments to a password or token, access key ids, long
 hexadecimal strings) are found by patterns. Strings of no known form are
 candidates if they are long and mix letters with digits, or are letters with
-capitals inside: a window slides over them, and they are reported if its Shannon entropy reaches what random strings
-of their character class have. Everything is built from Spark expressions.
+capitals inside: a window slides over them, and they are reported if its Shannon
+entropy reaches what random strings of their character class have. Everything is built from Spark expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
+from math import log2
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,83 +48,95 @@ CANDIDATE = rf"(?<![0-9A-Za-z+/_=-])(?:{_WITH_DIGIT}|{_CAPITALS_INSIDE})[0-9A-Za
 WINDOW = 20
 
 #: High-entropy strings that are no secrets: alphabets, counting digits, content
-#: hashes named as such, UUIDs, keys that documentation marks as examples, and
-#: names of capitalised words.
+#: hashes named as such, UUIDs and keys that documentation marks as examples.
 ALLOWED = (
     r"(?i)abcdefghij",
     r"0123456789",
     r"(?i)^(sha(1|256|384|512)|md5)[-_=]",
     r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$",
     r"(?i)example|placeholder|dummy",
-    r"^[a-z]*(?:[A-Z]+[a-z]{3,})+$",
 )
 
+#: Names of capitalised words are no secrets either: letters with a capital among
+#: them, and at least three small letters after every capital or row of capitals.
+CAPITALISED = r"^[a-z]*[A-Z][A-Za-z]*$"
+SHORT_WORD = r"[A-Z](?:[a-z]{1,2}(?![a-z])|$)"
+
 _SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running_sums(numbers: Column, block: int = 128) -> Column:
+    """The sum of each number of an array and all before it.
+
+    Sums are taken within blocks first: adding to one long array step by step
+    would copy it as often.
+    """
+
+    def within(part: Column) -> Column:
+        none = F.struct(F.lit(0).alias("last"), F.array().cast("array<int>").alias("sums"))
+        add = lambda done, n: F.struct((done.last + n).alias("last"), F.concat(done.sums, F.array(done.last + n)).alias("sums"))
+        return F.aggregate(part, none, add)
+
+    cut = lambda all_numbers: F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(all_numbers) / block).cast("int")), lambda i: within(F.slice(all_numbers, i * block + 1, block))
+    )
+    none = F.struct(F.lit(0).alias("last"), F.array().cast("array<array<int>>").alias("blocks"))
+    shift = lambda done, part: F.struct(
+        (done.last + part["last"]).alias("last"),
+        F.concat(done.blocks, F.array(F.transform(part["sums"], lambda n: n + done.last))).alias("blocks"),
+    )
+    return F.aggregate(_with(numbers, cut), none, shift, lambda done: F.flatten(done.blocks))
+
+
 def _spans(text: Column, pattern: str, kind: str, rank: int, keep: Column | None = None) -> Column:
     """Start and end of the matches of a pattern, from the lengths of matches and of the text between them.
 
     ``keep`` tells for each match whether it counts.
     """
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    keep = F.transform(matches, lambda _: F.lit(True)) if keep is None else keep
-    steps = F.arrays_zip(
-        F.transform(F.split(text, pattern), F.length).alias("gap"), F.transform(matches, F.length).alias("size"), keep.alias("keep")
+    sizes = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.length)
+    keep = F.transform(sizes, lambda _: F.lit(True)) if keep is None else keep
+    gaps = F.transform(F.split(text, pattern), F.length)
+    ends = _with(sizes, lambda found: running_sums(F.zip_with(F.slice(gaps, F.lit(1), F.size(found)), found, lambda gap, size: gap + size)))
+    span = lambda at: F.struct(
+        (at["end"] - at["size"]).alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), at["end"].alias("end")
     )
-    none = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-
-    def step(done: Column, match: Column) -> Column:
-        start = done.at + match["gap"]
-        end = start + F.coalesce(match["size"], F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"))
-        return F.struct(
-            end.alias("at"), F.when(match["keep"], F.concat(done.spans, F.array(span))).otherwise(done.spans).alias("spans")
-        )
-
-    found = F.aggregate(steps, none, step, lambda done: done.spans)
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(_SPANS))
+    found = F.filter(F.arrays_zip(sizes.alias("size"), ends.alias("end"), keep.alias("keep")), lambda at: at["keep"])
+    return F.when(text.rlike(pattern), F.transform(found, span)).otherwise(F.array().cast(_SPANS))
 
 
 def window_entropy(string: Column, window: int = WINDOW) -> Column:
     """The largest Shannon entropy, in bits a character, of any ``window`` characters side by side.
 
-    Counts of each ASCII character follow the window: one goes up and one down
-    at each step, and the entropy changes by their terms alone. A shorter string
-    has an entropy of 0.
+    As the window moves on, only the counts of the characters that leave and
+    enter change, and the entropy by their terms alone. A shorter string has an
+    entropy of 0.
     """
-    term = lambda count: F.when(count > 1, count * F.log2(count)).otherwise(0.0)
-    codes = F.transform(F.split(string, ""), F.ascii)
-    start = F.struct(
-        F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("terms"), F.lit(0.0).alias("best"), F.lit(0).alias("at")
-    )
-
-    def slide(done: Column, codes_now: Column) -> Column:
-        enters, leaves = codes_now["enters"], codes_now["leaves"]
-        more = F.get(done.counts, enters)
-        # A character that leaves as the same one enters changes nothing.
-        fewer = F.get(done.counts, leaves)
-        change = (term(more + 1) - term(more)) + F.coalesce(term(fewer - 1) - term(fewer), F.lit(0.0))
-        terms = F.when(enters.eqNullSafe(leaves), done.terms).otherwise(done.terms + change)
-        counts = F.transform(
-            done.counts, lambda n, code: n + (code == enters).cast("int") - F.coalesce((code == leaves).cast("int"), F.lit(0))
-        )
-        full = done.at + 1 >= window
-        entropy = F.log2(F.lit(float(window))) - terms / window
+    # A character that occurs n times takes n * log2(n) from the entropy: what the next occurrence adds to that.
+    terms = [n * log2(n) if n else 0.0 for n in range(window + 1)]
+    more = F.array(*(F.lit(after - before) for before, after in zip(terms, terms[1:])))
+    start = F.struct(F.array().cast("array<int>").alias("inside"), F.lit(0.0).alias("terms"), F.lit(0.0).alias("best"))
+
+    def slide(done: Column, enters: Column) -> Column:
+        full = F.size(done.inside) == window
+        stay = F.when(full, F.slice(done.inside, 2, window - 1)).otherwise(done.inside)
+        added = lambda code: F.get(more, F.size(F.filter(stay, lambda other: other == code)))
+        lost = F.when(full, added(F.get(done.inside, F.lit(0)))).otherwise(0.0)
         return F.struct(
-            counts.alias("counts"),
-            terms.alias("terms"),
-            F.when(full, F.greatest(done.best, entropy)).otherwise(done.best).alias("best"),
-            (done.at + 1).alias("at"),
+            F.concat(stay, F.array(enters)).alias("inside"), (done.terms + added(enters) - lost).alias("terms"), done.best.alias("best")
         )
 
-    moves = F.arrays_zip(
-        codes.alias("enters"),
-        F.slice(F.concat(F.array_repeat(F.lit(None).cast("int"), window), codes), F.lit(1), F.greatest(F.size(codes), F.lit(1))).alias(
-            "leaves"
-        ),
-    )
-    return F.aggregate(moves, start, slide, lambda done: done.best)
+    def compare(done: Column) -> Column:
+        entropy = F.when(F.size(done.inside) == window, F.log2(F.lit(float(window))) - done.terms / window).otherwise(0.0)
+        return F.struct(done.inside.alias("inside"), done.terms.alias("terms"), F.greatest(done.best, entropy).alias("best"))
+
+    codes = F.transform(F.split(string, ""), F.ascii)
+    # Each step compares what the step before it left, so that its terms are worked out once.
+    return F.aggregate(codes, start, lambda done, code: slide(compare(done), code), lambda done: compare(done).best)
 
 
 def looks_random(string: Column) -> Column:
@@ -131,6 +145,7 @@ def looks_random(string: Column) -> Column:
         lambda rest, one: F.when(string.rlike(f"^{one.pattern}$"), one.min_entropy).otherwise(rest), reversed(CLASSES), F.lit(99.0)
     )
     allowed = reduce(lambda a, b: a | b, (string.rlike(p) for p in ALLOWED))
+    allowed |= string.rlike(CAPITALISED) & ~string.rlike(SHORT_WORD)
     return ~allowed & (window_entropy(string) >= limit)
 
 
