@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_bi.config import scratch_root
-from retail_bi.llm.contamination import benchmark_passages
+from retail_bi.llm.contamination import without_benchmark_passages
 from retail_bi.llm.lines import remove_repeated_passages
 from retail_bi.llm.packing import pack_documents
 from retail_bi.llm.quality import good_documents
@@ -38,8 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark."""
-    found = benchmark_passages("text", read_table(spark, sf_dir, "benchmark"))
-    return docs.filter(F.size(found) == 0)
+    return without_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ somewhere in the benchmark, so the others are passed over without a fingerprint.
 from __future__ import annotations
 
 import functools
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
@@ -23,7 +24,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
+from retail_bi.config import scratch_root
 from retail_bi.llm.simhash import majority_bits
 from retail_bi.sources.tables import read_table
 
@@ -141,54 +144,81 @@ class PassageIndex:
         return best
 
 
-def _indexes(items: DataFrame, id_col: str, text_col: str) -> Iterator[list[PassageIndex]]:
-    """Indexes of the benchmark, each over a block of bounded size."""
-    block: dict[int, list] = {}
+def _blocks(items: DataFrame, id_col: str, text_col: str) -> Iterator[PassageIndex]:
+    """Indexes of the benchmark, one at a time, each over a block of bounded size."""
+    block: list[tuple[object, list[bytes]]] = []
     chars = 0
     for item, text in items.select(id_col, text_col).toLocalIterator():
         words = separate_words((text or "").lower()).split()
-        if words:
-            block.setdefault(min(SHINGLE_WORDS, len(words)), []).append((item, words))
+        if len(words) >= SHINGLE_WORDS:
+            block.append((item, words))
             chars += len(text)
         if chars >= BLOCK_CHARS:
-            yield [PassageIndex(of_size, size) for size, of_size in block.items()]
-            block, chars = {}, 0
+            yield PassageIndex(block, SHINGLE_WORDS)
+            block, chars = [], 0
     if block:
-        yield [PassageIndex(of_size, size) for size, of_size in block.items()]
+        yield PassageIndex(block, SHINGLE_WORDS)
 
 
-def benchmark_passages(text: str | Column, items: DataFrame, id_col: str = "item_id", text_col: str = "text") -> Column:
-    """The benchmark items that a text contains: an array of item_id, first_word, n_words, similarity.
+def short_items(items: DataFrame, text_col: str = "text") -> int:
+    """How many benchmark items have too few words to be looked for."""
+    words = F.filter(F.split(F.lower(F.coalesce(text_col, F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), lambda w: w != "")
+    return items.filter(F.size(words) < SHINGLE_WORDS).count()
 
-    Words are runs of letters and digits, without regard to case. An item is
-    contained if a window of its length shares enough five-word shingles: a
-    similarity of 0.8, counting repeats. Items under five words must occur as
-    they are; items without words are ignored. Repeated items are reported
-    once for each id. A null or empty text contains nothing, as does any text if
-    there are no items.
-    """
-    item_type = items.schema[id_col].dataType
+
+def _found(text: str | Column, index: PassageIndex, item_type: DataType) -> Column:
+    """The items of one index that a text contains: an array of item_id, first_word, n_words, similarity."""
     fields = {"item_id": to_arrow_type(item_type), "first_word": pa.int64(), "n_words": pa.int64(), "similarity": pa.float64()}
-    result = f"array<struct<item_id:{item_type.simpleString()},first_word:long,n_words:long,similarity:double>>"
 
-    def search(indexes: list[PassageIndex]) -> Column:
-        @F.arrow_udf(result)
-        def found(texts: pa.Array) -> pa.Array:
-            rows = []
-            for one in texts:
-                words = separate_words((one.as_py() or "").lower())
-                best = [m for index in indexes for m in index.matches(words).items()]
-                rows.append([dict(zip(fields, (item, first, n, similarity))) for item, (similarity, first, n) in best])
-            return pa.array(rows, pa.list_(pa.struct(list(fields.items()))))
+    @F.arrow_udf(f"array<struct<item_id:{item_type.simpleString()},first_word:long,n_words:long,similarity:double>>")
+    def found(texts: pa.Array) -> pa.Array:
+        rows = []
+        for one in texts:
+            best = index.matches(separate_words((one.as_py() or "").lower()))
+            rows.append([dict(zip(fields, (item, first, n, similarity))) for item, (similarity, first, n) in best.items()])
+        return pa.array(rows, pa.list_(pa.struct(list(fields.items()))))
+
+    return found(text)
 
-        return found(text)
 
-    blocks = [search(indexes) for indexes in _indexes(items, id_col, text_col)]
-    return F.concat(*blocks) if blocks else F.array().cast(result)
+def benchmark_passages(
+    docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", doc_text: str = "text", id_col: str = "item_id", text_col: str = "text"
+) -> DataFrame:
+    """Every benchmark item that a document contains: ``doc_id``, item_id, first_word, n_words and similarity.
+
+    Words are runs of letters and digits, without regard to case. An item is
+    contained if a window of its length shares enough five-word shingles: a
+    similarity of 0.8, counting repeats. Items under five words say nothing about
+    a document and are not looked for; ``short_items`` counts them. Repeated items
+    are reported once for each id. A null or empty text contains nothing.
+
+    The benchmark is searched for in blocks, each of which is written before the
+    next is read.
+    """
+    spark = docs.sparkSession
+    item_type = items.schema[id_col].dataType
+    folder = f"{scratch_root(spark)}/passages-{uuid.uuid4().hex}"
+    kind = docs.schema[doc_id].dataType.simpleString()
+    columns = f"`{doc_id}` {kind}, item_id {item_type.simpleString()}, first_word long, n_words long, similarity double"
+    spark.createDataFrame([], columns).write.parquet(folder)
+    for index in _blocks(items, id_col, text_col):
+        docs.select(doc_id, F.inline(_found(doc_text, index, item_type))).write.mode("append").parquet(folder)
+    return spark.read.schema(columns).parquet(folder)
+
+
+def without_benchmark_passages(
+    docs: DataFrame, items: DataFrame, doc_text: str = "text", id_col: str = "item_id", text_col: str = "text"
+) -> DataFrame:
+    """``docs`` without the documents that contain an item as ``benchmark_passages`` finds them."""
+    scratch_root(docs.sparkSession)
+    searched = None
+    for index in _blocks(items, id_col, text_col):
+        # All blocks but the last are done with before the next is read.
+        docs = docs if searched is None else searched.checkpoint()
+        searched = docs.filter(F.size(_found(doc_text, index, items.schema[id_col].dataType)) == 0)
+    return docs if searched is None else searched
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every benchmark item found in a document, with its place and similarity; clean documents have no row."""
-    found = benchmark_passages("text", read_table(spark, sf_dir, "benchmark"))
-    docs = read_table(spark, sf_dir, "documents")
-    return docs.select("doc_id", F.inline(found))
+    return benchmark_passages(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))

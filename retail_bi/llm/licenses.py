@@ -41,6 +41,9 @@ NOTICES = {
     "licensed under a creative commons attribution": "cc",
 }
 
+#: Words of the notices that name a license; these must stand unchanged.
+NAMES = frozenset(["mit", "apache", "gnu", "lesser", "mozilla", "cc", "by", "creative", "commons"])
+
 #: Characters of a notice that may be inserted, deleted or replaced: one for so
 #: many characters that it has, up to a limit.
 CHARS_PER_CHANGE = 15
@@ -62,6 +65,7 @@ class Notice(NamedTuple):
     label: str
     changes: int
     pattern: regex.Pattern
+    names: frozenset[str]
 
 
 def seeds(text: str, changes: int) -> list[tuple[int, str]]:
@@ -76,8 +80,8 @@ class NoticeSearch:
         parts: dict[str, list[tuple[int, int]]] = {}
         for number, (text, label) in enumerate(notices.items()):
             changes = min(max_changes, len(text) // CHARS_PER_CHANGE)
-            pattern = regex.compile(rf"(?e)(?:{regex.escape(text, literal_spaces=True)}){{e<={changes}}}")
-            self.notices.append(Notice(text, label, changes, pattern))
+            pattern = regex.compile(rf"(?e)(?<![^ ])(?:{regex.escape(text, literal_spaces=True)}){{e<={changes}}}(?![^ ])")
+            self.notices.append(Notice(text, label, changes, pattern, NAMES.intersection(text.split())))
             for start, part in seeds(text, changes):
                 parts.setdefault(part, []).append((number, start))
         self.automaton = ahocorasick.Automaton()
@@ -103,7 +107,8 @@ class NoticeSearch:
             notice = self.notices[number]
             for start, end in own:
                 for match in notice.pattern.finditer(text, max(0, start), min(len(text), end)):
-                    found.add((notice.label, match.start(), match.end(), sum(match.fuzzy_counts)))
+                    if notice.names <= set(match.group().split()):
+                        found.add((notice.label, match.start(), match.end(), sum(match.fuzzy_counts)))
         return sorted(found, key=lambda m: (m[1], m[2], m[0]))
 
 
@@ -135,7 +140,8 @@ def license_notices(
       of its first word (from 0) and its label, in order
     * ``notices``: label, start, end (characters of the text, end exclusive) and
       changed characters of every notice found; up to ``max_changes`` characters
-      may differ, fewer in notices under 45, and case and punctuation don't count
+      may differ, fewer in notices under 45, but none in the words that name the
+      license; notices consist of whole words, and case and punctuation don't count
     * ``score``: 1 for a phrase or an unchanged notice, less by the share of
       characters changed, 0 if nothing is found
 

@@ -3,15 +3,18 @@
 A document's fingerprint takes each of its 64 bits by majority over the hashes
 of its word shingles, so similar documents differ in few bits. Two fingerprints
 that differ in at most d bits agree in at least 8 - d of their 8 bytes. The
-index therefore lists fingerprints by 8 - d byte positions and the bytes there:
-a shared entry stands for the guaranteed number of matching bytes, and only
-fingerprints that share one are compared bit by bit. (Lists for single bytes
-would each hold a 256th of the corpus.)
+index lists fingerprints by the bytes at some positions. For the pairs of a list
+the matching bytes are counted, and only those with the guaranteed number are
+compared bit by bit. Lists for single bytes would each hold a 256th of the
+corpus, so an entry stands for several positions, chosen such that every pair
+within d bits shares a list.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations, repeat
+from operator import xor
 
 import numpy as np
 import pyarrow as pa
@@ -57,13 +60,33 @@ def fingerprint(text: str | Column, shingle_words: int = SHINGLE_WORDS) -> Colum
     return simhash(text)
 
 
+def list_positions(max_distance: int) -> list[tuple[int, ...]]:
+    """Sets of byte positions of which one at least lies in any ``8 - max_distance`` positions.
+
+    Up to a distance of 3, the 14 sets of four positions whose numbers cancel out
+    by XOR are enough: three positions lie in exactly one of them, and the four
+    positions outside it are another.
+    """
+    if max_distance > 3:
+        return list(combinations(range(8), max(8 - max_distance, 0)))
+    return [at for at in combinations(range(8), 4) if reduce(xor, at) == 0]
+
+
 def _index_keys(prints: Column, max_distance: int) -> Column:
-    """For each choice of 8 - d byte positions: its number, and the fingerprint with other bytes cleared."""
-    masks = [sum(0xFF << 8 * i for i in at) for at in combinations(range(8), 8 - max_distance)]
+    """For each set of positions: its number, and the fingerprint with other bytes cleared."""
+    masks = [sum(0xFF << 8 * i for i in at) for at in list_positions(max_distance)]
     signed = np.array(masks, np.uint64).view(np.int64).tolist()
     return F.array(*(F.struct(F.lit(i).alias("choice"), prints.bitwiseAND(F.lit(m)).alias("bytes")) for i, m in enumerate(signed)))
 
 
+def _near(one: np.int64, others: np.ndarray, max_distance: int) -> np.ndarray:
+    """Which fingerprints share enough bytes with ``one``, and then differ in few enough bits."""
+    differing = others ^ one
+    near = (differing.view(np.uint8).reshape(-1, 8) == 0).sum(1) >= 8 - max_distance
+    near[near] = np.bitwise_count(differing[near]) <= max_distance
+    return near
+
+
 def _spanning_links(listed: np.ndarray, max_distance: int) -> list[tuple[int, int]]:
     """Links that join the fingerprints of one list wherever steps of ``max_distance`` bits lead.
 
@@ -76,7 +99,7 @@ def _spanning_links(listed: np.ndarray, max_distance: int) -> list[tuple[int, in
         first, rest = rest[0], rest[1:]
         reached = [first]
         while reached and len(rest):
-            near = np.bitwise_count(rest ^ reached.pop()) <= max_distance
+            near = _near(reached.pop(), rest, max_distance)
             if near.any():
                 found = rest[near]
                 links += [(int(first), x) for x in found.tolist()]
@@ -88,8 +111,8 @@ def _spanning_links(listed: np.ndarray, max_distance: int) -> list[tuple[int, in
 def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Links (a, b) that connect all distinct ``fingerprint`` values within ``max_distance`` bits.
 
-    They span the same components as all such pairs. A list holds at most
-    256 ** max_distance fingerprints, as its other bytes are fixed.
+    They span the same components as all such pairs. The fingerprints of a list
+    agree in four of their eight bytes.
     """
 
     def links(batches):
@@ -99,8 +122,9 @@ def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
             a, b = np.array(pairs, np.int64).reshape(-1, 2).T
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
-    # The few rows would share a task or two, and each gives many keys.
-    spread = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
+    # The few rows would share a task or two, and each gives many keys. Dealt by
+    # fingerprint, they would stay where they are.
+    spread = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return (
         spread.select("fingerprint", F.explode(_index_keys(F.col("fingerprint"), max_distance)).alias("key"))
         .groupBy("key.choice", "key.bytes")

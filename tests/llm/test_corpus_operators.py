@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import zlib
@@ -13,15 +14,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import pack_sequences
+from retail_bi.llm import contamination
 from retail_bi.llm.chat import format_conversations, read_turns, trained_text
-from retail_bi.llm.contamination import benchmark_passages
+from retail_bi.llm.contamination import benchmark_passages, short_items, without_benchmark_passages
 from retail_bi.llm.licenses import license_notices
 from retail_bi.llm.lines import remove_repeated_passages
 from retail_bi.llm.packing import pack_documents, plan_packing
 from retail_bi.llm.quality import estimate_quality, good_documents, measure_text
-from retail_bi.llm.secret_scan import secret_spans
+from retail_bi.llm.secret_scan import secret_spans, window_entropy
 from retail_bi.llm.sharding import shard_documents, smallest_capacity_cuts
-from retail_bi.llm.simhash import near_duplicates, text_fingerprint, without_near_duplicates
+from retail_bi.llm.simhash import list_positions, near_duplicates, text_fingerprint, without_near_duplicates
 from retail_bi.llm.tokens import length_histogram, tokenizer_path
 
 SCHEMA = "doc_id long, text string, row string, hash long"
@@ -141,10 +143,26 @@ def test_benchmark_passages_are_found_with_small_edits(spark, empty):
     texts = [f"{prose(50)} {' '.join(x).upper()}! {prose(50)}" for x in (item, changed, broken)] + ["", None, "short one"]
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], SCHEMA)
     items = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "..."), (10, "short one")], "item_id long, text string")
-    found = docs.select("doc_id", F.inline(benchmark_passages("text", items))).collect()
-    assert {(r.doc_id, r.item_id) for r in found} == {(0, 7), (1, 7), (5, 10)}
-    assert docs.select(F.size(benchmark_passages("text", items.limit(0)))).distinct().collect() == [(0,)]
-    assert empty.select(benchmark_passages("text", items)).count() == 0
+    assert {(r.doc_id, r.item_id) for r in benchmark_passages(docs, items).collect()} == {(0, 7), (1, 7)}
+    assert [r.doc_id for r in without_benchmark_passages(docs, items).orderBy("doc_id").collect()] == [2, 3, 4, 5]
+    assert short_items(items) == 3
+    assert benchmark_passages(docs, items.limit(0)).count() == 0 and without_benchmark_passages(docs, items.limit(0)).count() == 6
+    assert benchmark_passages(empty, items).count() == 0
+
+
+def test_a_benchmark_of_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(contamination, "BLOCK_CHARS", 10)
+    passages = [" ".join(RANDOM.sample(WORDS, 20)) for _ in range(3)]
+    docs = spark.createDataFrame([(i, f"{prose(20)} {p} {prose(20)}", "x", 1) for i, p in enumerate([*passages, "clean"])], SCHEMA)
+    items = spark.createDataFrame(list(enumerate(passages)), "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in benchmark_passages(docs, items).collect()} == {(i, i) for i in range(3)}
+    assert [r.doc_id for r in without_benchmark_passages(docs, items).collect()] == [3]
+
+
+def test_a_common_word_in_the_benchmark_removes_nothing(spark):
+    docs = spark.createDataFrame([(i, f"the {prose(30)}", "x", 1) for i in range(3)], SCHEMA)
+    items = spark.createDataFrame([(1, "the")], "item_id long, text string")
+    assert without_benchmark_passages(docs, items).count() == 3
 
 
 def test_license_notices_with_edits(spark):
@@ -157,6 +175,20 @@ def test_license_notices_with_edits(spark):
     assert [f.score for f in found[2:]] == [0.0, 0.0, 0.0]
 
 
+def test_other_licenses_are_not_mistaken(spark):
+    texts = ["released under the mpl license", "unlicensed under cc bylaws", "Released under the MIT licence!"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    found = [[n.label for n in r[0].notices] for r in rows.orderBy("i").select(license_notices("t")).collect()]
+    assert found == [[], [], ["mit"]]
+
+
+def test_every_near_pair_shares_a_list():
+    for distance in range(6):
+        for apart in combinations(range(8), distance):
+            assert any(not set(at) & set(apart) for at in list_positions(distance))
+    assert len(list_positions(3)) == 14
+
+
 def test_near_duplicates_equal_brute_force(docs, rows, empty):
     prints = [text_fingerprint((text or "").encode()) for _, text, *_ in rows]
     groups = list(range(len(rows)))
@@ -209,6 +241,22 @@ def test_secrets_by_form_and_by_entropy(spark):
     assert found == [[("assign", 2, 20)], [("access", 0, 22)], [("entropy", 4, 25)], [("hex", 0, 26)], [], [], []]
 
 
+def test_window_entropy_equals_counting(spark):
+    strings = ["".join(RANDOM.choices("abcDEF12", k=RANDOM.randint(0, 60))) for _ in range(50)]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(strings)], "i int, t string")
+    entropy = lambda w: -sum(n / 20 * math.log2(n / 20) for n in Counter(w).values())
+    for r in rows.select("t", window_entropy(F.col("t")).alias("found")).collect():
+        assert r.found == pytest.approx(max([entropy(r.t[i : i + 20]) for i in range(len(r.t) - 19)], default=0.0), abs=1e-9)
+
+
+def test_very_long_words_and_many_secrets(spark):
+    # Made up for the test; none was ever a credential.
+    texts = ["Lorem" * 200_000, "token = abcdef12 " * 20_000, "LoremIpsumDolorSitAmetq7"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    found = [r[0] for r in rows.orderBy("i").select(secret_spans(F.col("t"))).collect()]
+    assert found[0] == [] and [(s.start, s.end) for s in found[1]] == [(17 * i, 17 * i + 16) for i in range(20_000)]
+
+
 def test_random_strings_of_every_class_are_secrets(spark):
     # Random strings made for the test; none was ever a credential.
     lower, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
