@@ -18,13 +18,14 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from xxhash import xxh3_64_intdigest
 
-from retail_bi.llm.tokens import _BLOCK_BYTES, _KnownWords
+from retail_bi.llm.tokens import _KnownWords
 
-#: Text handed to the tokenizer at once when new units are learnt.
+#: Text looked up at once, and text handed to the tokenizer at once when new units are learnt.
+_BLOCK_BYTES = 1 << 18
 _JOINED_BYTES = 1 << 16
 
 #: Units that a task remembers, at about 35 bytes each. When they are more, it starts anew.
-MAX_UNITS = 1_000_000
+MAX_UNITS = 300_000
 
 _LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
 _SPACE = np.isin(np.arange(256), np.frombuffer(b"\t\n\r ", np.uint8))
