@@ -26,12 +26,18 @@ from retail_bi.plans import quality as Q
 from retail_bi.plans import reports as R
 from retail_bi.plans import upserts as U
 from retail_bi.plans import views as V
+from retail_bi.plans.archive import archive_line_check as _archive_line_check
+from retail_bi.plans.discovery import discover_column_dependencies as _discover_column_dependencies
+from retail_bi.plans.monthly import load_in_monthly_jobs as _load_in_monthly_jobs
 from retail_bi.plans.published import publish_views
+from retail_bi.plans.restatements import sales_restatements as _sales_restatements
 from retail_bi.plans.staging import file_order
+from retail_bi.plans.text_deliveries import load_text_deliveries as _load_text_deliveries
 from retail_bi.plans.warehouse import load_warehouse
 from retail_bi.plans.warehouse import warehouse_full_load as _warehouse_full_load
 from retail_bi.sources import raw_text as T
 from retail_bi.sources import tables as S
+from retail_bi.sources.text_files import delivered_lines
 
 
 def _full(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,6 +252,11 @@ def null_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.null_key_rows(S.feed_rows(spark, data_dir))
 
 
+def discover_column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of the feed determine which others, for all pairs."""
+    return _discover_column_dependencies(S.feed_rows(spark, data_dir))
+
+
 # --- profiling
 
 
@@ -342,6 +353,24 @@ def upsert_replay(spark: SparkSession, data_dir: str, folder: str | None = None)
     return U.upsert_replay(spark, _staged(spark, data_dir), folder or I.new_run_folder(spark, "upserts"))
 
 
+def load_text_deliveries(
+    spark: SparkSession, data_dir: str, text_files: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Merge the files delivered as text into the loaded tables.
+
+    Their lines come from the files at ``text_files``, or else from ``feed_text``.
+    """
+    text = delivered_lines(spark, text_files) if text_files else S.feed_text(spark, data_dir)
+    target = folder or I.new_run_folder(spark, "text-deliveries")
+    return _load_text_deliveries(spark, S.feed_rows(spark, data_dir), S.feed_files(spark, data_dir), text, target)
+
+
+def load_in_monthly_jobs(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Load the history month by month into ``store`` and report what each job inserted and updated."""
+    target = store or I.new_run_folder(spark, "monthly-jobs")
+    return _load_in_monthly_jobs(spark, _staged(spark, data_dir), S.feed_files(spark, data_dir), target)
+
+
 def register_files(
     spark: SparkSession, data_dir: str, registry: str | None = None, load_ts: _dt.datetime = DEFAULT_LOAD_TS
 ) -> DataFrame:
@@ -400,6 +429,12 @@ def yoy_market_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.yoy_market_growth(yearly_sales_by_market(spark, data_dir))
 
 
+def sales_restatements(spark: SparkSession, data_dir: str, close_days: int = 30) -> DataFrame:
+    """Monthly sales by market as known at the month's close and now."""
+    warehouse = load_warehouse(spark, data_dir)
+    return _sales_restatements(warehouse.valid(spark), S.feed_files(spark, data_dir), warehouse.table(spark, "customers"), close_days)
+
+
 def shipping_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.shipping_lead_times(_full(spark, data_dir))
 
@@ -489,6 +524,11 @@ def parse_feed_text(spark: SparkSession, data_dir: str, strict: bool = False) ->
     return T.parse_lines(S.feed_text(spark, data_dir), strict).select(*PARSED_COLUMNS)
 
 
+def archive_line_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines on which the typed feed and its archived text disagree."""
+    return _archive_line_check(S.read_table(spark, data_dir, "feed_archive"), S.feed_rows(spark, data_dir))
+
+
 def normalize_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.header_names(S.feed_text(spark, data_dir))
 
