@@ -136,6 +136,15 @@ def check_tables(written: dict[str, DataFrame]) -> list[str]:
     return failures
 
 
+def publish(spark: SparkSession, build: str, target: str) -> str | None:
+    """Give a finished build its public name; returns where it lies if another load of the same input came first."""
+    if path_exists(spark, target) or not rename_path(spark, build, target):
+        return build
+    # If the name was taken in between, the build was put inside that folder.
+    inside = f"{target}/{build.rsplit('/', 1)[-1]}"
+    return inside if path_exists(spark, inside) else None
+
+
 def build_warehouse(
     spark: SparkSession,
     rows: DataFrame,
@@ -155,9 +164,9 @@ def build_warehouse(
         remove_own_path(spark, build)
         raise RuntimeError(f"warehouse checks failed: {failures + not_ok}")
     write_text(spark, f"{build}/{_PUBLISHED_MARKER}", load_ts.isoformat())
-    if not rename_path(spark, build, target):
-        # Another load of the same input published first; keep theirs.
-        remove_own_path(spark, build)
+    unused = publish(spark, build, target)
+    if unused:
+        remove_own_path(spark, unused)
     return Warehouse(target)
 
 
