@@ -34,6 +34,10 @@ END_ID = 0
 #: Ids after which a segment ends with the document at hand.
 SEGMENT_IDS = 1 << 16
 
+#: A task has one encoder here, which may remember more units and look up larger blocks.
+_KNOWN_UNITS = 1_000_000
+_BLOCK_BYTES = 1_000_000
+
 
 class Level(NamedTuple):
     """One chunk of eight bits of each id that reaches this level."""
@@ -117,7 +121,7 @@ def write_token_files(
 
         for batch in batches:
             file, row = batch.column(2)[0].as_py() if len(batch) else file, 0
-            for ids, ends in byte_level_encoder(path).encode(batch.column(1)):
+            for ids, ends in byte_level_encoder(path, False, _KNOWN_UNITS, _BLOCK_BYTES).encode(batch.column(1)):
                 ids = np.insert(ids, ends, end_id)
                 ends = ends + np.arange(1, len(ends) + 1)
                 # A segment ends with the first document that reaches its size.

@@ -21,7 +21,7 @@ from xxhash import xxh3_64_intdigest
 from retail_bi.llm.tokens import _KnownWords
 
 #: Text looked up at once, and text handed to the tokenizer at once when new units are learnt.
-_BLOCK_BYTES = 1 << 18
+BLOCK_BYTES = 1 << 18
 _JOINED_BYTES = 1 << 16
 
 #: Units that a task remembers, at about 35 bytes each. When they are more, it starts anew.
@@ -62,7 +62,10 @@ class UnitEncoder:
         tokenize: Callable[[str], list[int]],
         token_bytes: list[bytes],
         tokenize_word: Callable[[str], list[int]] | None = None,
+        max_units: int = MAX_UNITS,
+        block_bytes: int = BLOCK_BYTES,
     ):
+        self.max_units, self.block_bytes = max_units, block_bytes
         self.tokenize, self.token_bytes, self.tokenize_word = tokenize, token_bytes, tokenize_word
         self.broken = len(token_bytes)
         self.sizes = np.array([*map(len, token_bytes), 0], np.int64)
@@ -108,7 +111,7 @@ class UnitEncoder:
         at, known = self.known.find(hashes)
         if known.all():
             return at
-        if len(self.known.hashes) + np.count_nonzero(~known) > MAX_UNITS:
+        if len(self.known.hashes) + np.count_nonzero(~known) > self.max_units:
             self.known = _KnownWords()
             known[:] = False
         new = np.flatnonzero(~known)
@@ -137,7 +140,7 @@ class UnitEncoder:
         texts = texts.cast(pa.large_binary())
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
         data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-        block = (offsets[1:] - offsets[0]) // _BLOCK_BYTES
+        block = (offsets[1:] - offsets[0]) // self.block_bytes
         cuts = [0, *(np.flatnonzero(np.diff(block)) + 1), len(texts)]
         for start, stop in zip(cuts, cuts[1:]):
             if stop > start:
@@ -153,7 +156,9 @@ def _byte_letters() -> dict[str, int]:
 
 
 @functools.lru_cache(maxsize=2)
-def byte_level_encoder(path: str, specials_as_text: bool = False) -> UnitEncoder:
+def byte_level_encoder(
+    path: str, specials_as_text: bool = False, max_units: int = MAX_UNITS, block_bytes: int = BLOCK_BYTES
+) -> UnitEncoder:
     """Encoder of a byte-level tokenizer file, kept by the worker with what it has learnt.
 
     Special tokens are never added. Where a text spells one out, it gives that
@@ -168,6 +173,8 @@ def byte_level_encoder(path: str, specials_as_text: bool = False) -> UnitEncoder
         lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids,
         [bytes(letters[c] for c in token) for token, _ in spelled],
         lambda word: [token.id for token in tokenizer.model.tokenize(space + word[1:])],
+        max_units,
+        block_bytes,
     )
 
 

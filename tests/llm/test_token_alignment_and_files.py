@@ -132,9 +132,8 @@ def test_token_files_give_back_every_document(spark, docs, texts, tmp_path):
     assert read_documents(spark, f"{tmp_path}/none").count() == 0
 
 
-def test_units_beyond_those_remembered_are_learnt_again(texts, monkeypatch):
-    monkeypatch.setattr(units, "MAX_UNITS", 50)
-    encoder, tokenizer = units.byte_level_encoder(path(BYTE_LEVEL_TOKENIZER)), Tokenizer.from_file(path(BYTE_LEVEL_TOKENIZER))
+def test_units_beyond_those_remembered_are_learnt_again(texts):
+    encoder, tokenizer = units.byte_level_encoder(path(BYTE_LEVEL_TOKENIZER), max_units=50, block_bytes=500), Tokenizer.from_file(path(BYTE_LEVEL_TOKENIZER))
     made = [t or "" for t in texts]
     found = [ids.tolist() for flat, ends in encoder.encode(pa.array(made)) for ids in np.split(flat, ends[:-1])]
     assert found == [tokenizer.encode(t, add_special_tokens=False).ids for t in made]
