@@ -66,6 +66,22 @@ def scratch_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """The folder whose contents later sessions find again.
+
+    That is the one named by ``spark.retail_bi.warehouse.dir``, or else by
+    ``spark.checkpoint.dir`` (``scratch_root`` is a part of it that belongs to one
+    session). Without both, it is the session's own folder.
+    """
+    own = scratch_root(spark)
+    settings = spark.sparkContext.getConf()
+    for name in ("spark.retail_bi.warehouse.dir", "spark.checkpoint.dir"):
+        folder = spark.conf.get(name, None) or settings.get(name, None)
+        if folder:
+            return folder.rstrip("/")
+    return own
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -13,6 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from retail_bi.config import DEFAULT_LOAD_TS
+from retail_bi.plans import activity as C
 from retail_bi.plans import analytics as A
 from retail_bi.plans import arrival as W
 from retail_bi.plans import erasure as E
@@ -28,10 +29,12 @@ from retail_bi.plans import upserts as U
 from retail_bi.plans import views as V
 from retail_bi.plans.archive import archive_line_check as _archive_line_check
 from retail_bi.plans.discovery import discover_column_dependencies as _discover_column_dependencies
+from retail_bi.plans.lineage import order_line_lineage as _order_line_lineage
 from retail_bi.plans.monthly import load_in_monthly_jobs as _load_in_monthly_jobs
 from retail_bi.plans.published import publish_views
 from retail_bi.plans.restatements import sales_restatements as _sales_restatements
 from retail_bi.plans.staging import file_order
+from retail_bi.plans.stored_tables import store_load
 from retail_bi.plans.text_deliveries import load_text_deliveries as _load_text_deliveries
 from retail_bi.plans.warehouse import load_warehouse
 from retail_bi.plans.warehouse import warehouse_full_load as _warehouse_full_load
@@ -44,12 +47,16 @@ def _full(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.full_dataset(load_warehouse(spark, data_dir).tables(spark))
 
 
+def _customer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.customer_lines(load_warehouse(spark, data_dir).tables(spark))
+
+
 def _market_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.market_sales(_full(spark, data_dir))
+    return V.market_sales(_customer_lines(spark, data_dir))
 
 
 def _customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.customer_sales(_full(spark, data_dir))
+    return V.customer_sales(_customer_lines(spark, data_dir))
 
 
 def _product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +104,21 @@ def reconcile_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.reconcile_join(load_warehouse(spark, data_dir).tables(spark))
 
 
+def create_warehouse_tables(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Append the load to the lasting tables of ``database`` and report what is stored.
+
+    By default each load has a database of its own, named after it.
+    """
+    warehouse = load_warehouse(spark, data_dir)
+    return store_load(spark, warehouse.tables(spark), database or f"retail_{warehouse.root.rsplit('/', 1)[-1]}")
+
+
+def order_line_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered lines behind each order line, its order, product and customer."""
+    warehouse = load_warehouse(spark, data_dir)
+    return _order_line_lineage(warehouse.tables(spark), warehouse.staged(spark))
+
+
 # --- views
 
 
@@ -277,7 +299,7 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discount_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.discount_range(_full(spark, data_dir))
+    return P.discount_range(load_order_lines(spark, data_dir))
 
 
 # --- quality
@@ -435,12 +457,24 @@ def sales_restatements(spark: SparkSession, data_dir: str, close_days: int = 30)
     return _sales_restatements(warehouse.valid(spark), S.feed_files(spark, data_dir), warehouse.table(spark, "customers"), close_days)
 
 
+def active_customers(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Each market's distinct customers over the trailing month, quarter and year, and to date."""
+    monthly = f"{folder or I.new_run_folder(spark, 'activity')}/monthly_customers"
+    C.monthly_customers(load_warehouse(spark, data_dir).tables(spark)).write.mode("overwrite").parquet(monthly)
+    return C.active_customers(spark.read.parquet(monthly))
+
+
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each month of first order come back later, and for how much."""
+    return C.customer_cohorts(_customer_lines(spark, data_dir))
+
+
 def shipping_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.shipping_lead_times(_full(spark, data_dir))
+    return A.shipping_lead_times(load_order_lines(spark, data_dir))
 
 
 def customer_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.customer_value_summary(_full(spark, data_dir))
+    return A.customer_value_summary(_customer_lines(spark, data_dir))
 
 
 def category_margin_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -448,11 +482,11 @@ def category_margin_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discount_band_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.discount_band_profit(_full(spark, data_dir))
+    return A.discount_band_profit(load_order_lines(spark, data_dir))
 
 
 def repeat_customer_rate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.repeat_customer_rate_by_year(_full(spark, data_dir))
+    return A.repeat_customer_rate_by_year(_customer_lines(spark, data_dir))
 
 
 def frequent_product_pairs(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
@@ -468,15 +502,15 @@ def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_products(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    return A.approx_top_products(_full(spark, data_dir), k)
+    return A.approx_top_products(load_order_lines(spark, data_dir), k)
 
 
 def approx_customers_by_market_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.approx_customers_by_market_month(_full(spark, data_dir))
+    return A.approx_customers_by_market_month(_customer_lines(spark, data_dir))
 
 
 def approx_sale_quantiles_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.approx_sale_quantiles_by_market(_full(spark, data_dir))
+    return A.approx_sale_quantiles_by_market(_customer_lines(spark, data_dir))
 
 
 def sampled_market_sales(
@@ -497,7 +531,7 @@ def loss_line_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_segment_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
-    return M.customer_segment_clusters(_full(spark, data_dir), k)
+    return M.customer_segment_clusters(_customer_lines(spark, data_dir), k)
 
 
 # --- raw feed text
@@ -533,6 +567,11 @@ def normalize_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.header_names(S.feed_text(spark, data_dir))
 
 
+def feed_type_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values of each raw column fit each candidate type, and one that doesn't."""
+    return T.type_fit(S.feed_text(spark, data_dir))
+
+
 def infer_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.infer_schema(S.feed_text(spark, data_dir))
 

@@ -61,21 +61,18 @@ def quarantine_reasons(df: DataFrame, required: list[str] = REQUIRED_KEY_COLUMNS
     return F.filter(reasons, lambda r: r.isNotNull())
 
 
-def quarantine(feed_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split distinct feed lines into (errors with reasons, lines to load)."""
-    lines = feed_rows.dropDuplicates(["file_name", "line_no"]).withColumn(
-        "reasons", quarantine_reasons(feed_rows)
+def incomplete_lines(lines: DataFrame) -> DataFrame:
+    """The lines that miss a required key column, with every reason."""
+    return (
+        lines.withColumn("reasons", quarantine_reasons(lines))
+        .filter(F.size("reasons") > 0)
+        .select("file_name", "line_no", "order_id", "customer_id", "product_id", "reasons")
     )
-    errors = lines.filter(F.size("reasons") > 0).select(
-        "file_name", "line_no", "order_id", "customer_id", "product_id", "reasons"
-    )
-    passed = lines.filter(F.size("reasons") == 0).drop("reasons")
-    return errors, passed
 
 
 def write_quarantine(spark: SparkSession, feed_rows: DataFrame, folder: str) -> DataFrame:
     """Write the error table under ``folder`` and return it."""
-    errors, _ = quarantine(feed_rows)
+    errors = incomplete_lines(feed_rows.dropDuplicates(["file_name", "line_no"]))
     path = f"{folder}/feed_errors"
     errors.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -3,13 +3,15 @@ checks of the file deliveries themselves."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_bi.operators.constraints import (
+    duplicate_keys,
     foreign_key_orphans,
     null_counts,
-    unique_key_violations,
     width_violations,
 )
 from retail_bi.schemas import FOREIGN_KEYS, REQUIRED_COLUMNS, TEXT_WIDTHS, UNIQUE_KEYS
@@ -32,44 +34,38 @@ def not_null_violations(staged: DataFrame) -> DataFrame:
 
 
 def constraint_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per declared constraint with the number of offending rows."""
-    parts: list[DataFrame] = []
-
-    def add(df: DataFrame, table: str, name: str, kind: str) -> None:
-        parts.append(
-            df.agg(F.count(F.lit(1)).alias("violations")).select(
-                F.lit(table).alias("table_name"),
-                F.lit(name).alias("constraint_name"),
-                F.lit(kind).alias("kind"),
-                F.col("violations").cast("long"),
-            )
-        )
+    """One row per declared constraint with the number of offending rows.
 
-    for table, keys_list in UNIQUE_KEYS.items():
-        for keys in keys_list:
-            add(unique_key_violations(tables[table], keys), table, f"unique({','.join(keys)})", "unique")
-    for table, column in REQUIRED_COLUMNS:
-        add(tables[table].filter(F.col(column).isNull()), table, f"not_null({column})", "not_null")
+    Required columns and widths of a table are counted in one scan; a key's
+    offending rows are the copies in groups of two or more.
+    """
+    parts: list[DataFrame] = []
+    report = lambda table, name, kind, violations: F.struct(
+        F.lit(table).alias("table_name"),
+        F.lit(name).alias("constraint_name"),
+        F.lit(kind).alias("kind"),
+        F.coalesce(violations, F.lit(0)).cast("long").alias("violations"),
+    )
     for table, df in tables.items():
-        for column, width in TEXT_WIDTHS.items():
-            if column in df.columns:
-                add(
-                    df.filter(F.length(column) > width),
-                    table,
-                    f"width({column}<={width})",
-                    "width",
-                )
+        checks = [
+            report(table, f"not_null({column})", "not_null", F.count_if(F.col(column).isNull()))
+            for owner, column in REQUIRED_COLUMNS
+            if owner == table
+        ] + [
+            report(table, f"width({column}<={width})", "width", F.count_if(F.length(column) > width))
+            for column, width in TEXT_WIDTHS.items()
+            if column in df.columns
+        ]
+        if checks:
+            parts.append(df.agg(F.array(*checks).alias("checks")).select(F.inline("checks")))
+        for keys in UNIQUE_KEYS[table]:
+            copies = duplicate_keys(df, keys)
+            parts.append(copies.agg(report(table, f"unique({','.join(keys)})", "unique", F.sum("copies")).alias("r")).select("r.*"))
     for child, column, parent, pcol in FOREIGN_KEYS:
-        add(
-            foreign_key_orphans(tables[child], column, tables[parent], pcol),
-            child,
-            f"foreign_key({column}->{parent})",
-            "foreign_key",
-        )
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+        orphans = foreign_key_orphans(tables[child], column, tables[parent], pcol)
+        name = f"foreign_key({column}->{parent})"
+        parts.append(orphans.agg(report(child, name, "foreign_key", F.count(F.lit(1))).alias("r")).select("r.*"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def unregistered_file_rows(feed_rows: DataFrame, feed_files: DataFrame) -> DataFrame:

@@ -42,13 +42,13 @@ FULL_DATASET_COLUMNS = [
 ]
 
 
-def full_dataset(tables: dict[str, DataFrame]) -> DataFrame:
-    """Order lines joined to their order, product and the order's customer.
+def customer_lines(tables: dict[str, DataFrame]) -> DataFrame:
+    """Order lines with their order's and customer's columns, without the product's.
 
-    Order columns come from the order, product columns from the product,
-    customer_name, segment and market from the customer. Customers are joined
-    to orders, not to lines: lines would meet in one task for each customer,
-    and stay there for whatever is counted by customer.
+    For questions that no product column answers: the loaded lines all have
+    their product, so leaving products out loses no line and saves a join.
+    Customers are joined to orders, not to lines: lines would meet in one task
+    for each customer, and stay there for whatever is counted by customer.
     """
     lines = tables["orders_products"].select(
         "der_order_id",
@@ -61,6 +61,11 @@ def full_dataset(tables: dict[str, DataFrame]) -> DataFrame:
         "ship_mode",
         "ship_cost",
     )
+    return lines.join(customer_orders(tables), "der_order_id")
+
+
+def customer_orders(tables: dict[str, DataFrame]) -> DataFrame:
+    """Orders with their customer's name, segment and market."""
     orders = tables["orders"].select(
         "der_order_id",
         "order_id",
@@ -72,15 +77,20 @@ def full_dataset(tables: dict[str, DataFrame]) -> DataFrame:
         "country",
         "region",
     )
+    customers = tables["customers"].select("customer_id", "customer_name", "segment", "market")
+    return orders.join(customers, "customer_id")
+
+
+def full_dataset(tables: dict[str, DataFrame]) -> DataFrame:
+    """Order lines joined to their order, product and the order's customer.
+
+    Order columns come from the order, product columns from the product,
+    customer_name, segment and market from the customer.
+    """
     products = tables["products"].select(
         "der_product_id", "product_id", "product_name", "category", "subcategory"
     )
-    customers = tables["customers"].select("customer_id", "customer_name", "segment", "market")
-    return (
-        lines.join(orders.join(customers, "customer_id"), "der_order_id")
-        .join(products, "der_product_id")
-        .select(*FULL_DATASET_COLUMNS)
-    )
+    return customer_lines(tables).join(products, "der_product_id").select(*FULL_DATASET_COLUMNS)
 
 
 def with_year_month(df: DataFrame) -> DataFrame:
@@ -89,10 +99,10 @@ def with_year_month(df: DataFrame) -> DataFrame:
     )
 
 
-def market_sales(full: DataFrame) -> DataFrame:
+def market_sales(lines: DataFrame) -> DataFrame:
     """By market, region, country, year and month: orders, sales, customers."""
     return (
-        with_year_month(full)
+        with_year_month(lines)
         .groupBy("market", "region", "country", "order_year", "order_month")
         .agg(
             F.count_distinct("der_order_id").alias("total_orders"),
@@ -103,10 +113,10 @@ def market_sales(full: DataFrame) -> DataFrame:
     )
 
 
-def customer_sales(full: DataFrame) -> DataFrame:
+def customer_sales(lines: DataFrame) -> DataFrame:
     """Monthly sales per customer and country."""
     return (
-        with_year_month(full)
+        with_year_month(lines)
         .groupBy("customer_id", "customer_name", "market", "country", "order_year", "order_month")
         .agg(exact_sum("sale_amt").alias("total_sales"))
     )

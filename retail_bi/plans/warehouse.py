@@ -20,18 +20,22 @@ from pyspark.sql import functions as F
 from retail_bi.config import (
     DEFAULT_LOAD_TS,
     input_signature,
+    lasting_root,
     path_exists,
     remove_own_path,
     rename_path,
-    scratch_root,
     write_text,
 )
 from retail_bi.operators.constraints import foreign_key_orphans, unique_key_violations
 from retail_bi.plans import load as L
+from retail_bi.plans.incremental import incomplete_lines
 from retail_bi.plans.staging import stage_feed, valid_lines
 from retail_bi.schemas import FOREIGN_KEYS, LINE_KEY, ORDER_KEY, PRODUCT_KEY, TARGET_TABLES
 from retail_bi.sources.tables import feed_files, feed_rows, table_path
 
+#: Raise it whenever the stored tables change, so that older loads aren't reused.
+LAYOUT = 2
+
 _PUBLISHED_MARKER = "_PUBLISHED"
 _published: dict[str, "Warehouse"] = {}
 
@@ -45,7 +49,10 @@ _NATURAL_KEYS = {
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A published set of tables: staging, the four targets, reconciliation."""
+    """A published set of tables: staging, the four targets, reconciliation and ``feed_errors``.
+
+    ``feed_errors`` holds the lines left out for a missing key column, with the reasons.
+    """
 
     root: str
 
@@ -157,6 +164,7 @@ def build_warehouse(
         return Warehouse(target)
     build = f"{target}.build-{uuid.uuid4().hex}"
     written = write_tables(spark, rows, files, build, load_ts)
+    _write(incomplete_lines(written["staging"]), f"{build}/feed_errors")
     recon = _write(reconciliation(rows, written), f"{build}/reconciliation")
     failures = check_tables(written)
     not_ok = [r.table_name for r in recon.filter(~F.col("ok")).select("table_name").collect()]
@@ -178,12 +186,13 @@ def load_warehouse(
     """The published warehouse for the feed tables in ``data_dir``.
 
     The location is derived from the input files and the load timestamp, so
-    the same input is loaded once and reused by every report.
+    the same input is loaded once and reused by every report, also of later
+    sessions.
     """
     paths = [table_path(data_dir, "feed_rows"), table_path(data_dir, "feed_files")]
-    signature = input_signature(spark, paths) + "|" + load_ts.isoformat()
+    signature = "|".join([str(LAYOUT), input_signature(spark, paths), load_ts.isoformat()])
     digest = hashlib.sha1(signature.encode("utf-8")).hexdigest()[:20]
-    target = f"{scratch_root(spark)}/retail_bi/warehouse/{digest}"
+    target = f"{lasting_root(spark)}/retail_bi/warehouse/{digest}"
     if target in _published:
         return _published[target]
     warehouse = build_warehouse(

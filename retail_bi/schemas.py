@@ -156,3 +156,56 @@ FOREIGN_KEYS: list[tuple[str, str, str, str]] = [
 ]
 
 TARGET_TABLES = ["customers", "orders", "products", "orders_products"]
+
+# The lasting tables as declared, parents before children. A varchar's number is
+# its width in characters.
+_SOURCE = {"file_id": "int", "record_id": "bigint", "insert_date": "timestamp_ntz"}
+STORED_TABLES: dict[str, dict[str, str]] = {
+    "customers": {
+        "customer_id": "varchar(50)",
+        "customer_name": "varchar(75)",
+        "segment": "varchar(50)",
+        "market": "varchar(50)",
+    }
+    | _SOURCE,
+    "orders": {
+        "der_order_id": "bigint",
+        "order_id": "varchar(50)",
+        "customer_id": "varchar(50)",
+        "order_date": "timestamp_ntz",
+        "priority": "varchar(50)",
+        "city": "varchar(75)",
+        "state": "varchar(100)",
+        "country": "varchar(100)",
+        "region": "varchar(50)",
+    }
+    | _SOURCE,
+    "products": {
+        "der_product_id": "bigint",
+        "product_id": "varchar(50)",
+        "product_name": "varchar(200)",
+        "category": "varchar(50)",
+        "subcategory": "varchar(50)",
+    }
+    | _SOURCE,
+    "orders_products": {
+        "id": "bigint",
+        "der_order_id": "bigint",
+        "der_product_id": "bigint",
+        "quantity": "int",
+        "sale_amt": "double",
+        "discount": "double",
+        "profit": "double",
+        "ship_date": "timestamp_ntz",
+        "ship_mode": "varchar(50)",
+        "ship_cost": "double",
+    }
+    | _SOURCE,
+}
+# What tells a stored row from all others of its table.
+STORED_KEYS = {
+    "customers": ["customer_id"],
+    "orders": ["der_order_id"],
+    "products": ["der_product_id"],
+    "orders_products": ["der_order_id", "der_product_id"],
+}

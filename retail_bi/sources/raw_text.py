@@ -27,6 +27,7 @@ TOKEN_PATTERN = '\t("(?:[^"]++|"")*+"|[^\t"]*+)'
 NULL_MARKER = "\\N"
 INTEGER_PATTERN = r"^-?[0-9]+\z"
 DECIMAL_PATTERN = r"^-?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
+PLAIN_NUMBER_PATTERN = r"^-?[0-9]+([.][0-9]+)?\z"
 TIMESTAMP_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\\z"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -137,6 +138,52 @@ def header_names(text: DataFrame) -> DataFrame:
     return named.withColumn("collides", dup > 1)
 
 
+def field_values(text: DataFrame) -> DataFrame:
+    """The decoded fields of all data lines with the right field count: ``position`` (from 1), ``value``."""
+    data = text.filter((F.col("line_no") != 1) & (F.col("line") != "")).select(tokens(F.col("line")).alias("__raw"))
+    fields = data.filter(F.size("__raw") == FIELD_COUNT).select(F.posexplode("__raw").alias("pos", "raw"))
+    return fields.select((F.col("pos") + 1).cast("int").alias("position"), F.expr(_decode_expr("raw")).alias("value"))
+
+
+def type_fit(text: DataFrame) -> DataFrame:
+    """For each feed column and candidate type: how many values fit, and the smallest that doesn't.
+
+    Nothing is trimmed and an empty string fits no type. Every column has its
+    four rows, also without any value; ``share`` is then NULL.
+    """
+    value = F.col("value")
+    whole = value.rlike(INTEGER_PATTERN)
+    moment = F.try_to_timestamp(value, F.lit(TIMESTAMP_FORMAT))
+    fits = {
+        "int": whole & value.try_cast("int").isNotNull(),
+        "bigint": whole & value.try_cast("bigint").isNotNull(),
+        "double": value.rlike(PLAIN_NUMBER_PATTERN),
+        "timestamp": value.rlike(TIMESTAMP_PATTERN) & F.coalesce(F.date_format(moment, TIMESTAMP_FORMAT) == value, F.lit(False)),
+    }
+    judged = field_values(text).filter(value.isNotNull()).select("position", "value", *[fit.alias(name) for name, fit in fits.items()])
+    candidates = [
+        F.struct(
+            F.lit(name).alias("candidate_type"),
+            F.count_if(F.col(name)).alias("fitting"),
+            F.min(F.when(~F.col(name), value)).alias("misfit"),
+        )
+        for name in fits
+    ]
+    found = judged.groupBy("position").agg(F.count(F.lit(1)).alias("non_null"), F.array(*candidates).alias("types"))
+    found = found.select("position", "non_null", F.inline("types"))
+    names = [(i, name, kind) for i, (name, _) in enumerate(FEED_FIELDS, 1) for kind in fits]
+    every = text.sparkSession.createDataFrame(names, "position int, column_name string, candidate_type string")
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    return every.join(found, ["position", "candidate_type"], "left").select(
+        "column_name",
+        "candidate_type",
+        count("non_null").alias("non_null"),
+        count("fitting").alias("fitting"),
+        F.try_divide("fitting", "non_null").alias("share"),
+        "misfit",
+    )
+
+
 def infer_schema(text: DataFrame) -> DataFrame:
     """Column names and types inferred from the text feed's values.
 
@@ -146,14 +193,7 @@ def infer_schema(text: DataFrame) -> DataFrame:
     left out.
     """
     names = header_names(text).groupBy("position").agg(F.min("column_name").alias("column_name"))
-    data = text.filter((F.col("line_no") != 1) & (F.col("line") != "")).select(
-        tokens(F.col("line")).alias("__raw")
-    )
-    data = data.filter(F.size("__raw") == FIELD_COUNT)
-    values = data.select(F.posexplode("__raw").alias("pos", "raw")).select(
-        (F.col("pos") + 1).cast("int").alias("position"),
-        F.expr(_decode_expr("raw")).alias("value"),
-    )
+    values = field_values(text)
     v = F.col("value")
     present = v.isNotNull()
     stats = values.groupBy("position").agg(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from retail_bi import jobs
+from retail_bi.plans import activity as C
 from retail_bi.plans import analytics as A
 from retail_bi.plans import arrival as W
 from retail_bi.plans import discovery as D
@@ -12,6 +13,7 @@ from retail_bi.plans import erasure as ER
 from retail_bi.plans import grain as G
 from retail_bi.plans import incremental as I
 from retail_bi.plans import inspection as N
+from retail_bi.plans import lineage as LI
 from retail_bi.plans import load as L
 from retail_bi.plans import monthly as M
 from retail_bi.plans import profile as P
@@ -19,6 +21,7 @@ from retail_bi.plans import quality as Q
 from retail_bi.plans import reports as R
 from retail_bi.plans import restatements as RS
 from retail_bi.plans import staging as ST
+from retail_bi.plans import stored_tables as TB
 from retail_bi.plans import views as V
 from retail_bi.sources import raw_text as T
 
@@ -26,6 +29,10 @@ from .compare import assert_same
 from .conftest import duck_for
 
 PAIRS = [
+    (jobs.create_warehouse_tables, TB.STORED_TABLES_SQL),
+    (jobs.order_line_lineage, LI.ORDER_LINE_LINEAGE_SQL),
+    (jobs.active_customers, C.ACTIVE_CUSTOMERS_SQL),
+    (jobs.customer_cohorts, C.CUSTOMER_COHORTS_SQL),
     (jobs.discover_column_dependencies, D.COLUMN_DEPENDENCIES_SQL),
     (jobs.sales_restatements, RS.SALES_RESTATEMENTS_SQL),
     (jobs.load_in_monthly_jobs, M.MONTHLY_JOBS_SQL),
