@@ -29,15 +29,18 @@ from retail_bi.plans import upserts as U
 from retail_bi.plans import views as V
 from retail_bi.plans.archive import archive_line_check as _archive_line_check
 from retail_bi.plans.discovery import discover_column_dependencies as _discover_column_dependencies
+from retail_bi.plans.history import update_history
 from retail_bi.plans.lineage import order_line_lineage as _order_line_lineage
 from retail_bi.plans.monthly import load_in_monthly_jobs as _load_in_monthly_jobs
 from retail_bi.plans.published import publish_views
 from retail_bi.plans.restatements import sales_restatements as _sales_restatements
+from retail_bi.plans.scrubbing import scrub_erased_customers as _scrub_erased_customers
 from retail_bi.plans.staging import file_order
 from retail_bi.plans.stored_tables import store_load
 from retail_bi.plans.text_deliveries import load_text_deliveries as _load_text_deliveries
 from retail_bi.plans.warehouse import load_warehouse
 from retail_bi.plans.warehouse import warehouse_full_load as _warehouse_full_load
+from retail_bi.plans.withdrawal import withdraw_sender_files as _withdraw_sender_files
 from retail_bi.sources import raw_text as T
 from retail_bi.sources import tables as S
 from retail_bi.sources.text_files import delivered_lines
@@ -428,6 +431,30 @@ def erasure_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.erasure_request_outcomes(tables, S.erasure_requests(spark, data_dir))
 
 
+def scrub_erased_customers(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the delivered files without the lines of erased customers, typed and raw, and count them by file."""
+    raw = {name: S.read_table(spark, data_dir, name) for name in ("feed_text", "feed_archive")}
+    typed = {"feed_rows": S.feed_rows(spark, data_dir)}
+    return _scrub_erased_customers(spark, typed, raw, S.erasure_requests(spark, data_dir), folder or I.new_run_folder(spark, "scrubbed"))
+
+
+def withdraw_sender_files(
+    spark: SparkSession, data_dir: str, sender: str = "store-pos", folder: str | None = None
+) -> DataFrame:
+    """Take a faulty sender's files out of the loaded tables and list the order lines that this changes."""
+    warehouse, files = load_warehouse(spark, data_dir), S.feed_files(spark, data_dir)
+    target = folder or I.new_run_folder(spark, "withdrawn")
+    # A new registry numbers the loaded files as staging does.
+    registry = I.register_files(spark, file_order(files, warehouse.staged(spark)), f"{target}/registry")
+    return _withdraw_sender_files(spark, warehouse.tables(spark), warehouse.valid(spark), registry, files, sender, target)
+
+
+def customer_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every version of each customer's name, segment and market; files new to ``folder`` are added to it."""
+    valid = load_warehouse(spark, data_dir).valid(spark)
+    return update_history(spark, valid, S.feed_files(spark, data_dir), folder or I.new_run_folder(spark, "customer-history"))
+
+
 def build_shipments(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the shipments table and return it."""
     shipments = N.build_shipments(load_warehouse(spark, data_dir).valid(spark))

@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from retail_bi.config import configure_session
 
-TABLES = ["feed_rows", "feed_files", "feed_text", "erasure_requests", "removal_requests"]
+TABLES = ["feed_rows", "feed_files", "feed_text", "feed_archive", "erasure_requests", "removal_requests"]
 
 
 @pytest.fixture(scope="session")
