@@ -1,8 +1,9 @@
 """Load the feed's history month by month, as jobs that sign what they write.
 
 A job merges its month's files into the four tables and stamps each row with the
-id of the job that inserted it and of the one that last changed its values. A
-finished job leaves a mark; run again, it changes nothing.
+id of the job that inserted it and of the one that last changed its values. Jobs
+that are due together are merged in one pass over their lines, with the result that
+they have one after another. A finished job is noted; run again, it changes nothing.
 """
 
 from __future__ import annotations
@@ -13,42 +14,47 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_bi.config import DEFAULT_LOAD_TS, list_dirs, path_exists, remove_own_path, scratch_root, write_text
+from retail_bi.config import DEFAULT_LOAD_TS, list_dirs, read_text, remove_own_path, scratch_root, write_text
 from retail_bi.plans.staging import STAGED_LINES_CTE, valid_lines
-from retail_bi.plans.upserts import TABLES, merge_batch
+from retail_bi.plans.upserts import TABLES, merge_steps
 
 _FINISHED = "_FINISHED"
+_CHANGES = "job_id string, table_name string, inserted bigint, updated bigint, rows_after bigint"
 
 
 def finished_jobs(spark: SparkSession, store: str) -> dict[str, str]:
-    """Folder of each finished job of a store, in the order in which they ran."""
-    folders = [name for name in list_dirs(spark, store) if path_exists(spark, f"{store}/{name}/{_FINISHED}")]
-    return {name.split("-", 1)[1]: f"{store}/{name}" for name in folders}
+    """The folder that each finished job of a store wrote to, in the order in which they ran."""
+    noted = {f"{store}/{name}": read_text(spark, f"{store}/{name}/{_FINISHED}") for name in list_dirs(spark, store)}
+    return {job_id: folder for folder, job_ids in noted.items() if job_ids for job_id in job_ids.split("\n")}
 
 
-def run_job(spark: SparkSession, store: str, job_id: str, valid: DataFrame, load_ts: _dt.datetime = DEFAULT_LOAD_TS) -> str:
-    """Merge valid staged lines into the newest tables of ``store``, unless the job has finished; returns its folder.
+def run_jobs(
+    spark: SparkSession, store: str, job_ids: list[str], valid: DataFrame, load_ts: _dt.datetime = DEFAULT_LOAD_TS
+) -> str:
+    """Merge the lines of new jobs, in the order of ``job_ids``, into the newest tables of ``store``; returns their folder.
 
-    The folder holds the four tables after the job and ``changes``: for each
-    table, the keys inserted, the earlier keys whose values changed, and the rows.
+    ``valid`` holds valid staged lines with the ``job_id`` and its place in the list as
+    ``step``. The folder holds the four tables after the last job and ``changes``: for
+    each job and table, the keys inserted, the earlier keys whose values changed, and the rows.
     """
     done = finished_jobs(spark, store)
-    if job_id in done:
-        return done[job_id]
-    before, target = (list(done.values()) or [None])[-1], f"{store}/{len(done):06d}-{job_id}"
-    tables = merge_batch(spark, valid, before, target, load_ts, job_id=job_id)
-    inserted, updated = F.col("inserted_job") == job_id, F.col("updated_job") == job_id
-    changes = [
-        table.agg(
-            F.lit(name).alias("table_name"),
-            F.count_if(inserted).alias("inserted"),
-            F.count_if(updated).alias("updated"),
-            F.count(F.lit(1)).alias("rows_after"),
-        )
-        for name, table in tables.items()
-    ]
-    reduce(DataFrame.unionByName, changes).write.mode("overwrite").parquet(f"{target}/changes")
-    write_text(spark, f"{target}/{_FINISHED}", load_ts.isoformat())
+    before, target = (list(done.values()) or [None])[-1], f"{store}/{len(done):06d}-{job_ids[-1]}"
+    stored = {name: spark.read.parquet(f"{before}/{name}") for name in TABLES} if before else None
+    merged = merge_steps(spark, valid, stored, f"{target}/steps", load_ts)
+    changes = []
+    for name, rows in merged.items():
+        rows.filter("latest").drop("step", "inserted", "altered", "latest").write.mode("overwrite").parquet(f"{target}/{name}")
+        counts = spark.read.parquet(f"{target}/steps/{name}").groupBy("step").agg(F.count_if("inserted").alias("new"), F.count_if("altered").alias("altered"))
+        # A row for each job.
+        by_step = {r.step: r for r in counts.collect()}
+        total = stored[name].count() if stored else 0
+        for step, job_id in enumerate(job_ids):
+            new, altered = (by_step[step].new, by_step[step].altered) if step in by_step else (0, 0)
+            total += new
+            changes.append((job_id, name, new, altered, total))
+    spark.createDataFrame(changes, _CHANGES).coalesce(1).write.mode("overwrite").parquet(f"{target}/changes")
+    remove_own_path(spark, f"{target}/steps")
+    write_text(spark, f"{target}/{_FINISHED}", "\n".join(job_ids))
     return target
 
 
@@ -58,28 +64,26 @@ def load_in_monthly_jobs(
     """Run a job for each calendar month in which files were first delivered, and report what each changed.
 
     Files without an entry in the delivery log form a last job, without a month.
-    Tables that a later job of this call replaces are removed again.
     """
     scratch_root(spark)
     first = files.groupBy("file_name").agg(F.min("delivered_at").alias("first_delivered_at"))
     month = F.trunc("first_delivered_at", "month").alias("load_month")
     months = staged.select("file_name", "file_id").distinct().join(first, "file_name", "left").select("file_id", month).checkpoint()
-    jobs = [r.load_month for r in months.select("load_month").distinct().orderBy(F.col("load_month").asc_nulls_last()).collect()]
-
-    reports, made = [], None
-    for load_month in jobs:
-        job_id = f"{load_month:%Y-%m}" if load_month else "unlogged"
-        own = months.filter(F.col("load_month").eqNullSafe(F.lit(load_month).cast("date"))).select("file_id")
-        new = job_id not in finished_jobs(spark, store)
-        folder = run_job(spark, store, job_id, valid_lines(staged).join(own, "file_id", "left_semi"), load_ts)
-        reports.append(spark.read.parquet(f"{folder}/changes").select(F.lit(load_month).cast("date").alias("load_month"), "*"))
-        if made and new:
-            for name in TABLES:
-                remove_own_path(spark, f"{made}/{name}")
-        made = folder if new else None
-    if not reports:
-        return spark.createDataFrame([], "load_month date, table_name string, inserted bigint, updated bigint, rows_after bigint")
-    return reduce(DataFrame.unionByName, reports)
+    due = [r.load_month for r in months.select("load_month").distinct().orderBy(F.col("load_month").asc_nulls_last()).collect()]
+    jobs = {f"{load_month:%Y-%m}" if load_month else "unlogged": load_month for load_month in due}
+    if not jobs:
+        return spark.createDataFrame([], "load_month date, " + _CHANGES.split(", ", 1)[1])
+    done = finished_jobs(spark, store)
+    new = [job_id for job_id in jobs if job_id not in done]
+    if new:
+        steps = spark.createDataFrame([(step, job_id, jobs[job_id]) for step, job_id in enumerate(new)], "step int, job_id string, month date")
+        own = months.join(F.broadcast(steps), F.col("load_month").eqNullSafe(F.col("month"))).select("file_id", "step", "job_id")
+        run_jobs(spark, store, new, valid_lines(staged).join(own, "file_id"), load_ts)
+        done = finished_jobs(spark, store)
+    folders = dict.fromkeys(done[job_id] for job_id in jobs)
+    changes = reduce(DataFrame.unionByName, [spark.read.schema(_CHANGES).parquet(f"{folder}/changes") for folder in folders])
+    months_of = spark.createDataFrame([(month, job_id) for job_id, month in jobs.items()], "load_month date, job_id string")
+    return months_of.join(changes, "job_id").drop("job_id")
 
 
 # --- DuckDB statement computing the same report, for tests of this module.
