@@ -37,6 +37,18 @@ def land(spark, landing, files: list[list[tuple]]) -> None:
         os.utime(landing / f"{n}.parquet", (1_000_000 + 60 * n,) * 2)
 
 
+def test_files_that_arrive_together_are_one_version_readable_after_each_file(spark, tmp_path):
+    day = dt.datetime(2014, 1, 1)
+    # The names run against the order of arrival; the third file is the first one again, altered.
+    files = [[line("z", 1, "O1", day, 1.0)], [line("y", 1, "O1", day, 2.0), line("y", 2, "O2", day, 5.0)], [line("z", 1, "O1", day, 9.0)], [line("x", 1, "O1", day, 3.0)]]
+    land(spark, tmp_path / "landing", files)
+    state = f"{tmp_path}/state"
+    ingest_new_files(spark, f"{tmp_path}/landing", state, f"{tmp_path}/checkpoint")
+    assert len(committed_versions(spark, state)) == 1
+    after = lambda file_seq: {r.order_id: r.sale_amt for r in current_order_lines(spark, state, file_seq).collect()}
+    assert [after(n) for n in (1, 2, 3, None)] == [{"O1": 1.0}, {"O1": 2.0, "O2": 5.0}, {"O1": 3.0, "O2": 5.0}, {"O1": 3.0, "O2": 5.0}]
+
+
 def test_jobs_merged_together_equal_jobs_merged_one_by_one(spark, odd_dir, tmp_path):
     valid = jobs.stage_feed(spark, odd_dir).dropna(subset=["order_id", "customer_id", "order_date", "product_id", "product_name"])
     parts = [valid.filter(F.col("file_id") % 3 == n) for n in range(3)]
