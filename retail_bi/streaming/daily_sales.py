@@ -1,9 +1,9 @@
 """Daily sales by market, kept by a file stream under a watermark.
 
-Each file is a batch. The stream's own state holds the totals of the days that
-can still change and the latest order date seen; both are saved with the
-checkpoint, so a stream that is stopped goes on where it was. A batch publishes
-the totals that it changed, and the newest totals of a day are its result.
+A batch takes every file that has arrived. The watermark moves from file to file, in
+order of arrival, so the totals don't depend on how files are dealt to batches. A
+batch saves what its files add to the totals, and the latest order date it has seen:
+the stream's state, from which one that was stopped goes on where it was.
 """
 
 from __future__ import annotations
@@ -11,11 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_bi.config import SESSION_DEFAULTS
+from retail_bi.config import list_dirs
 from retail_bi.functions import as_money
-from retail_bi.schemas import FEED_ROWS_SCHEMA, REQUIRED_KEY_COLUMNS
+from retail_bi.operators.prefix import running_aggregate
+from retail_bi.operators.sequence import with_sequence_id
+from retail_bi.plans.staging import valid_lines
+from retail_bi.schemas import REQUIRED_KEY_COLUMNS
+from retail_bi.streaming.ingest import arriving_lines
 
-_PUBLISHED = "order_day date, market string, lines bigint, sales double, batch bigint"
+_ADDED = "order_day date, market string, lines bigint, sales decimal(28,4)"
+_LATEST = "latest timestamp_ntz"
+
+
+def _parts(spark: SparkSession, folder: str, before: int | None = None) -> list[str]:
+    """The folders of all batches (earlier than ``before``)."""
+    names = [name for name in list_dirs(spark, folder) if before is None or int(name.split("=")[1]) < before]
+    return [f"{folder}/{name}" for name in names]
 
 
 def update_daily_sales(spark: SparkSession, landing: str, published: str, checkpoint: str, delay_days: int = 30) -> None:
@@ -25,36 +36,36 @@ def update_daily_sales(spark: SparkSession, landing: str, published: str, checkp
     earlier files are dropped, and so are lines without an order date. Lines that
     miss a key move the watermark but aren't counted.
     """
-    own = spark.newSession()  # the setting below is only for this stream
-    for key, value in SESSION_DEFAULTS.items():
-        own.conf.set(key, value)
-    # Otherwise lines count as late by the watermark of one batch earlier.
-    own.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
-    lines = (
-        own.readStream.schema(FEED_ROWS_SCHEMA).option("maxFilesPerTrigger", 1).option("maxFileAge", "36500d").parquet(landing)
-    )
-    filled = F.lit(True)
-    for column in REQUIRED_KEY_COLUMNS:
-        filled &= F.col(column).isNotNull()
-    # Spark drops what is not after the watermark; a line at the watermark stays.
-    totals = (
-        lines.select(F.col("order_date").cast("timestamp").alias("order_date"), "market", "sales", filled.alias("valid"))
-        .withWatermark("order_date", f"{delay_days} days 1 millisecond")
-        .groupBy("order_date", "market")
-        .agg(F.count_if("valid").alias("lines"), F.sum(F.when(F.col("valid"), as_money("sales"))).alias("sales"))
-    )
-
-    def publish(changed: DataFrame, batch: int) -> None:
+    landed = ["landed_at", "landed_as"]
+
+    def publish(lines: DataFrame, batch: int) -> None:
         # Overwriting makes a batch that runs again harmless.
-        rows = changed.filter("lines > 0").select(F.to_date("order_date").alias("order_day"), "market", "lines", F.col("sales").cast("double"))
-        rows.withColumn("batch", F.lit(batch).cast("long")).write.mode("overwrite").parquet(f"{published}/part={batch}")
+        own = lines.sparkSession
+        lines = lines.persist()
+        files = with_sequence_id(lines.groupBy(*landed).agg(F.max("order_date").alias("latest")), landed, name="seq")
+        seen = running_aggregate(files, "seq", "latest", "seen", how="max", inclusive=False)
+        earlier = _parts(own, f"{published}/latest", batch)
+        before = own.read.schema(_LATEST).parquet(*earlier).agg(F.max("latest")).first()[0] if earlier else None
+        watermark = F.greatest("seen", F.lit(before).cast("timestamp_ntz")) - F.expr(f"INTERVAL {int(delay_days)} DAYS")
+        kept = (
+            valid_lines(lines)
+            .join(seen.select(*landed, watermark.alias("watermark")), landed)
+            .filter(F.col("watermark").isNull() | (F.col("order_date") >= F.col("watermark")))
+        )
+        added = kept.groupBy(F.to_date("order_date").alias("order_day"), "market").agg(
+            F.count(F.lit(1)).alias("lines"), F.sum(as_money("sales")).alias("sales")
+        )
+        added.write.mode("overwrite").parquet(f"{published}/totals/part={batch}")
+        files.agg(F.max("latest").alias("latest")).write.mode("overwrite").parquet(f"{published}/latest/part={batch}")
+        lines.unpersist()
 
-    stream = totals.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    needed = dict.fromkeys([*landed, *REQUIRED_KEY_COLUMNS, "market", "sales"])
+    stream = arriving_lines(spark, landing).select(*needed).writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     stream.trigger(availableNow=True).start().awaitTermination()
 
 
 def daily_sales(spark: SparkSession, published: str) -> DataFrame:
-    """The newest totals of every day and market: order_day, market, lines and sales."""
-    newest = F.max(F.struct("batch", "lines", "sales")).alias("newest")
-    rows = spark.read.schema(_PUBLISHED).option("recursiveFileLookup", "true").parquet(published)
-    return rows.groupBy("order_day", "market").agg(newest).select("order_day", "market", "newest.lines", "newest.sales")
+    """The totals of every day and market: order_day, market, lines and sales."""
+    parts = _parts(spark, f"{published}/totals")
+    added = spark.read.schema(_ADDED).parquet(*parts) if parts else spark.createDataFrame([], _ADDED)
+    return added.groupBy("order_day", "market").agg(F.sum("lines").alias("lines"), F.sum("sales").cast("double").alias("sales"))

@@ -49,6 +49,14 @@ def test_files_that_arrive_together_are_one_version_readable_after_each_file(spa
     assert [after(n) for n in (1, 2, 3, None)] == [{"O1": 1.0}, {"O1": 2.0, "O2": 5.0}, {"O1": 3.0, "O2": 5.0}, {"O1": 3.0, "O2": 5.0}]
 
 
+def test_the_watermark_moves_between_files_that_arrive_together(spark, tmp_path):
+    early, late = dt.datetime(2014, 1, 1), dt.datetime(2014, 6, 1)
+    land(spark, tmp_path / "landing", [[line("a", 1, "O1", early, 1.0)], [line("b", 1, "O2", late, 2.0), line("b", 2, "O3", early, 4.0)], [line("c", 1, "O4", early, 8.0)]])
+    update_daily_sales(spark, f"{tmp_path}/landing", f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    assert len(list_dirs(spark, f"{tmp_path}/out/totals")) == 1
+    assert {(r.order_day, r.lines, r.sales) for r in daily_sales(spark, f"{tmp_path}/out").collect()} == {(early.date(), 2, 5.0), (late.date(), 1, 2.0)}
+
+
 def test_jobs_merged_together_equal_jobs_merged_one_by_one(spark, odd_dir, tmp_path):
     valid = jobs.stage_feed(spark, odd_dir).dropna(subset=["order_id", "customer_id", "order_date", "product_id", "product_name"])
     parts = [valid.filter(F.col("file_id") % 3 == n) for n in range(3)]
