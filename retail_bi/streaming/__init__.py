@@ -1 +1 @@
-"""File-at-a-time ingestion and streaming aggregates over arriving feed files."""
+"""Ingestion and streaming aggregates over arriving feed files."""

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from retail_bi import jobs
+from retail_bi.config import list_dirs, scratch_root
 from retail_bi.operators.sequence import with_sequence_id
 from retail_bi.plans.warehouse import load_warehouse
 
@@ -95,3 +96,11 @@ def test_stream_results_as_published(spark, odd_dir):
     final = running.filter(F.col("file_seq") == last).agg(F.sum(F.col("cumulative_sales").cast("decimal(18,4)"))).first()[0]
     valid = load_warehouse(spark, odd_dir).valid(spark).agg(F.sum(F.col("sales").cast("decimal(18,4)"))).first()[0]
     assert float(final) == float(valid)
+
+
+def test_numbering_keeps_rows_in_compressed_files(spark):
+    """Checkpointed rows would take several times the room of the table."""
+    folders = lambda: {name for name in list_dirs(spark, scratch_root(spark)) if name.startswith("rdd-")}
+    before = folders()
+    assert with_sequence_id(spark.range(50), ["id"], name="pos").filter("pos != id + 1").count() == 0
+    assert folders() == before
