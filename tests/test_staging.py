@@ -7,9 +7,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from retail_bi import jobs
+from retail_bi.config import list_dirs
 from retail_bi.plans import staging
 from retail_bi.schemas import FEED_FILES_SCHEMA, FEED_ROWS_SCHEMA
-from tests.feeds import feed_row, one_file_log
+from tests.feeds import feed_row, one_file_log, write_feed
 
 
 def feed(spark, lines: dict[str, list[int]]):
@@ -34,8 +36,18 @@ def test_positions_follow_file_order(spark, monkeypatch, broadcast):
     assert sorted(map(tuple, staged)) == [(i, *line) for i, line in enumerate(expected, 1)]
 
 
-def test_whole_files_are_not_shuffled(spark, tmp_path):
+def test_files_without_gaps_and_copies_are_numbered_in_place(spark):
     rows, files = feed(spark, {"late": list(range(2, 500)), "early": list(range(2, 500))})
     stretches = staging.line_stretches(rows, files)
     assert stretches.filter("NOT whole").isEmpty()
     assert stretches.agg(F.count("*"), F.max("lines_before")).first() == (2, 498)
+
+
+def test_merges_need_only_the_staged_lines(spark, tmp_path):
+    rows = [feed_row("f1.tsv", n, order_id=f"O{n}", customer_id="C", order_date=dt.datetime(2014, 12, 1), product_id="P", product_name="p") for n in (2, 3)]
+    folder = write_feed(spark, str(tmp_path), rows, one_file_log())
+    assert jobs.upsert_orders(spark, folder).count() == 2
+    root = jobs.stage_feed(spark, folder).inputFiles()[0].rsplit("/", 2)[0]
+    assert list_dirs(spark, root) == ["staging"]
+    jobs.load_orders(spark, folder)
+    assert list_dirs(spark, root) == ["staging", "tables"]
