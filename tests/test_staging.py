@@ -43,10 +43,11 @@ def test_files_without_gaps_and_copies_are_numbered_in_place(spark):
     assert stretches.agg(F.count("*"), F.max("lines_before")).first() == (2, 498)
 
 
-def test_merges_need_only_the_staged_lines(spark, tmp_path):
+def test_merges_and_first_rows_need_only_the_staged_lines(spark, tmp_path):
     rows = [feed_row("f1.tsv", n, order_id=f"O{n}", customer_id="C", order_date=dt.datetime(2014, 12, 1), product_id="P", product_name="p") for n in (2, 3)]
     folder = write_feed(spark, str(tmp_path), rows, one_file_log())
     assert jobs.upsert_orders(spark, folder).count() == 2
+    assert jobs.first_rows_by_order_key(spark, folder).count() == 2
     root = jobs.stage_feed(spark, folder).inputFiles()[0].rsplit("/", 2)[0]
     assert list_dirs(spark, root) == ["staging"]
     jobs.load_orders(spark, folder)
