@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retail_bi.operators.lookup import lookup
 from retail_bi.schemas import FEED_COLUMNS
 from retail_bi.sources.raw_text import parse_lines
 
@@ -26,7 +27,7 @@ def archive_line_check(archive: DataFrame, rows: DataFrame) -> DataFrame:
     """
     archived = parse_lines(archive).select(*_LINE, "ok", F.struct(*FEED_COLUMNS).alias("archived"))
     typed = (
-        rows.join(archive.select("file_name").distinct(), "file_name", "left_semi")
+        rows.join(lookup(archive.select("file_name").distinct()), "file_name", "left_semi")
         .dropDuplicates(_LINE)
         .select(*_LINE, F.struct(*FEED_COLUMNS).alias("typed"))
     )
