@@ -3,11 +3,13 @@
 A column determines another if no value of it goes with two values of the other.
 Every line gives one row for each of its columns as a key, with a hash of all
 other values; a key's smallest and largest hash of a column differ exactly if the
-column has several values. So one shuffle, reduced before it, answers all pairs.
+column has several values. So one shuffle of each key, reduced before it, answers all pairs.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,11 @@ from retail_bi.plans.staging import STAGED_LINES_CTE
 from retail_bi.schemas import FEED_COLUMNS
 
 
+#: Columns taken as keys in one grouping. The code that Spark generates for many more is too
+#: long for the JVM to compile, and interpreted it takes several times as long.
+KEYS_AT_ONCE = 9
+
+
 def _hash(column: str, seed: int = 0) -> Column:
     """A 64-bit hash of a value; NULL stays NULL."""
     return F.when(F.col(column).isNotNull(), F.xxhash64(F.lit(seed), column))
@@ -28,11 +35,16 @@ def column_dependencies(rows: DataFrame, columns: list[str]) -> DataFrame:
     matter, and an empty table has no violations.
     """
     numbers = range(len(columns))
-    keys = F.array(*(F.struct(F.lit(i).alias("key"), _hash(c).alias("a"), _hash(c, 1).alias("b")) for i, c in enumerate(columns)))
-    values = rows.select(*(_hash(c).alias(f"v{i}") for i, c in enumerate(columns)), F.inline(keys)).filter(F.col("a").isNotNull())
+    hashes = [_hash(c).alias(f"v{i}") for i, c in enumerate(columns)]
     ranges = [f(f"v{i}").alias(f"{name}{i}") for i in numbers for name, f in (("low", F.min), ("high", F.max))]
     several = [F.count_if(F.col(f"low{i}") != F.col(f"high{i}")).alias(f"n{i}") for i in numbers]
-    counts = values.groupBy("key", "a", "b").agg(*ranges).groupBy("key").agg(F.count(F.lit(1)).alias("key_values"), *several)
+
+    def counted(some: range) -> DataFrame:
+        keys = F.array(*(F.struct(F.lit(i).alias("key"), _hash(columns[i]).alias("a"), _hash(columns[i], 1).alias("b")) for i in some))
+        values = rows.select(*hashes, F.inline(keys)).filter(F.col("a").isNotNull())
+        return values.groupBy("key", "a", "b").agg(*ranges).groupBy("key").agg(F.count(F.lit(1)).alias("key_values"), *several)
+
+    counts = reduce(DataFrame.unionByName, (counted(numbers[i : i + KEYS_AT_ONCE]) for i in numbers[::KEYS_AT_ONCE]))
 
     # At most a row for each column from here on.
     named = rows.sparkSession.createDataFrame(list(enumerate(columns)), "key int, determinant string")

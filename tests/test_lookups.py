@@ -1,10 +1,13 @@
-"""Large tables stay in place where only a few keys are looked up. All rows are made up."""
+"""Large tables move and are read no more often than they need. All rows are made up."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from retail_bi.plans.archive import archive_line_check
+from retail_bi.plans.discovery import column_dependencies
 from retail_bi.schemas import FEED_ROWS_SCHEMA, FEED_TEXT_SCHEMA
 from tests.feeds import feed_row
 
@@ -26,3 +29,19 @@ def test_typed_lines_without_an_archive_do_not_move(spark, no_chosen_broadcasts)
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin [file_name#" in plan
     assert sorted((r.file_name, r.line_no, r.problem) for r in found.collect()) == [("kept.tsv", 2, "not_archived"), ("kept.tsv", 3, "unparsed")]
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_code_for_many_columns_is_short_enough_to_compile(spark, capsys):
+    names = [f"c{i}" for i in range(27)]
+    rows = spark.range(4).selectExpr(*(f"id % {i + 1} AS {name}" for i, name in enumerate(names)))
+    found = column_dependencies(rows, names)
+    assert len(found.collect()) == 27 * 26
+    capsys.readouterr()
+    found.explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # The JVM only interprets longer methods.
+    assert sizes and max(sizes) < 8000
