@@ -8,6 +8,7 @@ import pytest
 
 from retail_bi.plans.archive import archive_line_check
 from retail_bi.plans.discovery import column_dependencies
+from retail_bi.plans.models import loss_line_classifier
 from retail_bi.schemas import FEED_ROWS_SCHEMA, FEED_TEXT_SCHEMA
 from tests.feeds import feed_row
 
@@ -35,6 +36,19 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_model_reads_its_lines_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def line(n: int) -> tuple:
+        read.add(1)
+        return (n, "Office", "US", "First Class", n % 3 / 10, n % 4, float(n % 3 - 1))
+
+    lines = spark.sparkContext.parallelize(range(200), 2).map(line)
+    full = spark.createDataFrame(lines, "der_order_id long, category string, market string, ship_mode string, discount double, quantity int, profit double")
+    assert {r.metric for r in loss_line_classifier(full).collect()} >= {"auc", "accuracy"}
+    assert read.value == 200
+
+
 def test_code_for_many_columns_is_short_enough_to_compile(spark, capsys):
     names = [f"c{i}" for i in range(27)]
     rows = spark.range(4).selectExpr(*(f"id % {i + 1} AS {name}" for i, name in enumerate(names)))
