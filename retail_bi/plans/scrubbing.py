@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retail_bi.operators.lookup import lookup
+
 
 def _unquoted(column: str):
     return F.replace(F.col(column), F.lit('"'), F.lit(""))
@@ -28,6 +30,16 @@ def lines_naming_customers(text: DataFrame, customers: DataFrame) -> DataFrame:
     return data.join(ids, "piece", "left_semi").select("file_name", "line_no")
 
 
+def without_customers(table: DataFrame, customers: DataFrame, typed: bool) -> DataFrame:
+    """The table without the lines of ``customers``; lines stay where they are if few are looked up.
+
+    Typed rows hold the customer's id themselves. Of raw lines, those found are taken out.
+    """
+    if typed:
+        return table.join(customers, "customer_id", "left_anti").select(*table.columns)
+    return table.join(lookup(lines_naming_customers(table, customers)), ["file_name", "line_no"], "left_anti")
+
+
 def scrub_erased_customers(
     spark: SparkSession, typed: dict[str, DataFrame], raw: dict[str, DataFrame], requests: DataFrame, folder: str
 ) -> DataFrame:
@@ -36,11 +48,11 @@ def scrub_erased_customers(
     Fails if a written table still names an erased customer. An empty or missing id
     in ``requests`` names nobody.
     """
-    erased = requests.select("customer_id").filter(_unquoted("customer_id") != "").distinct()
+    erased = lookup(requests.select("customer_id").filter(_unquoted("customer_id") != "").distinct())
     reports = []
     for name, table in (typed | raw).items():
         find, path = rows_of_customers if name in typed else lines_naming_customers, f"{folder}/{name}.parquet"
-        table.join(find(table, erased), ["file_name", "line_no"], "left_anti").write.mode("overwrite").parquet(path)
+        without_customers(table, erased, name in typed).write.mode("overwrite").parquet(path)
         kept = spark.read.parquet(path)
         if not find(kept, erased).isEmpty():
             raise RuntimeError(f"{name} still names an erased customer")

@@ -6,9 +6,11 @@ import re
 
 import pytest
 
+from retail_bi.operators.lookup import lookup
 from retail_bi.plans.archive import archive_line_check
 from retail_bi.plans.discovery import column_dependencies
 from retail_bi.plans.models import loss_line_classifier
+from retail_bi.plans.scrubbing import without_customers
 from retail_bi.schemas import FEED_ROWS_SCHEMA, FEED_TEXT_SCHEMA
 from tests.feeds import feed_row
 
@@ -36,6 +38,16 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_lines_of_other_customers_do_not_move(spark, no_chosen_broadcasts):
+    erased = lookup(spark.createDataFrame([("C1",)], "customer_id string"))
+    rows = spark.createDataFrame([feed_row("f.tsv", n, customer_id=c) for n, c in enumerate(["C1", "C2", None], 2)], FEED_ROWS_SCHEMA)
+    text = spark.createDataFrame([("f.tsv", 1, "C1"), ("f.tsv", 2, "x\tC1"), ("f.tsv", 3, "x\tC2")], FEED_TEXT_SCHEMA)
+    for table, typed, kept in ((rows, True, [3, 4]), (text, False, [1, 3])):
+        left = without_customers(table, erased, typed)
+        assert left.columns == table.columns and sorted(r.line_no for r in left.collect()) == kept
+        assert "Exchange hashpartitioning" not in plan_of(left)
+
+
 def test_a_model_reads_its_lines_once(spark):
     read = spark.sparkContext.accumulator(0)
 
