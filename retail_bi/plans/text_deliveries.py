@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_bi.config import DEFAULT_LOAD_TS
+from retail_bi.operators.lookup import lookup
 from retail_bi.plans.incremental import quarantine_reasons, register_files
-from retail_bi.plans.staging import file_order, valid_lines
+from retail_bi.plans.staging import file_order, stage_feed, valid_lines
 from retail_bi.plans.upserts import merge_batch
 from retail_bi.schemas import LINE_KEY, LINE_MEASURES
 from retail_bi.sources.raw_text import parse_lines
@@ -22,10 +23,15 @@ _LINE_BITS = 32
 
 
 def _in_file_order(lines: DataFrame, order: DataFrame) -> DataFrame:
-    """Lines once each, with an id that grows in file order."""
+    """Distinct lines with an id that grows in file order."""
     position = F.shiftleft(F.col("file_id").cast("long"), _LINE_BITS) + F.col("line_no")
-    once = lines.dropDuplicates(["file_name", "line_no"]).join(order.select("file_name", "file_id"), "file_name")
-    return once.withColumn("id", position).withColumnRenamed("order_priority", "priority")
+    return lines.join(lookup(order.select("file_name", "file_id")), "file_name").withColumn("id", position)
+
+
+def typed_lines(rows: DataFrame, files: DataFrame, order: DataFrame) -> DataFrame:
+    """The valid typed lines once each, as staging takes them: files without copies stay where they are."""
+    staged = stage_feed(rows, files).drop("id", "file_id", "insert_date")
+    return valid_lines(_in_file_order(staged, order))
 
 
 def load_text_deliveries(
@@ -53,9 +59,10 @@ def load_text_deliveries(
     parsed = spark.read.parquet(f"{folder}/text_lines")
     parsed.filter(F.size("reasons") > 0).select("file_name", "line_no", "reasons").write.parquet(f"{folder}/feed_errors")
 
-    valid_lines(_in_file_order(rows, order)).write.parquet(f"{folder}/typed_lines")
+    typed_lines(rows, files, order).write.parquet(f"{folder}/typed_lines")
     merge_batch(spark, spark.read.parquet(f"{folder}/typed_lines"), None, f"{folder}/loaded", load_ts)
-    new = _in_file_order(parsed.filter(F.size("reasons") == 0), order)
+    once = parsed.filter(F.size("reasons") == 0).dropDuplicates(["file_name", "line_no"])
+    new = _in_file_order(once.withColumnRenamed("order_priority", "priority"), order)
     merged = merge_batch(spark, new, f"{folder}/loaded", f"{folder}/merged", load_ts)
 
     for known in (rows, text):

@@ -11,8 +11,10 @@ from retail_bi.plans.archive import archive_line_check
 from retail_bi.plans.discovery import column_dependencies
 from retail_bi.plans.models import loss_line_classifier
 from retail_bi.plans.scrubbing import without_customers
-from retail_bi.schemas import FEED_ROWS_SCHEMA, FEED_TEXT_SCHEMA
-from tests.feeds import feed_row
+from retail_bi.plans.staging import file_order
+from retail_bi.plans.text_deliveries import typed_lines
+from retail_bi.schemas import FEED_FILES_SCHEMA, FEED_ROWS_SCHEMA, FEED_TEXT_SCHEMA
+from tests.feeds import feed_row, one_file_log
 
 
 @pytest.fixture
@@ -48,6 +50,14 @@ def test_lines_of_other_customers_do_not_move(spark, no_chosen_broadcasts):
         assert "Exchange hashpartitioning" not in plan_of(left)
 
 
+def test_typed_lines_are_not_dealt_out_to_find_copies(spark):
+    rows = spark.createDataFrame([feed_row("f1.tsv", n, order_id="O", customer_id="C", order_date=one_file_log()[0][2], product_id="P", product_name="p") for n in (2, 3, 3)], FEED_ROWS_SCHEMA)
+    files = spark.createDataFrame(one_file_log(), FEED_FILES_SCHEMA)
+    lines = typed_lines(rows, files, file_order(files, rows))
+    assert not re.search(r"hashpartitioning\(file_name#\d+, line_no#", plan_of(lines))
+    assert sorted(r.id for r in lines.collect()) == [(1 << 32) + 2, (1 << 32) + 3]
+
+
 def test_a_model_reads_its_lines_once(spark):
     read = spark.sparkContext.accumulator(0)
 
