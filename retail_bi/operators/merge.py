@@ -3,7 +3,9 @@
 Target rows and batch rows are unioned with a source tag and reduced per key
 in one aggregate: the winner by an explicit order, the target's own row (for
 surrogates, audit fields and change detection) and whether the batch held
-the key. One shuffle on the key, map-side combined, and no full outer join.
+the key. One shuffle on the key and no full outer join. Rows are dealt out as
+they are: a key has one in each input, so that combining them earlier would sort
+them for nothing and send most values twice.
 """
 
 from __future__ import annotations
@@ -43,7 +45,7 @@ def merge_latest(
         F.lit(SOURCE_BATCH).alias("__src"),
     )
     is_target = F.col("__src") == SOURCE_TARGET
-    merged = t.unionByName(b).groupBy(*keys).agg(
+    merged = t.unionByName(b).repartition(*keys).groupBy(*keys).agg(
         F.max(F.struct(*order, "__src", *values)).alias("__w"),
         F.max(F.when(is_target, F.struct(*target_only, *compared))).alias("__t"),
         F.max(is_target).alias("in_target"),

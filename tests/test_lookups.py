@@ -7,6 +7,7 @@ import re
 import pytest
 
 from retail_bi.operators.lookup import lookup
+from retail_bi.operators.merge import merge_latest
 from retail_bi.plans.archive import archive_line_check
 from retail_bi.plans.discovery import column_dependencies
 from retail_bi.plans.models import loss_line_classifier
@@ -58,6 +59,13 @@ def test_typed_lines_are_not_dealt_out_to_find_copies(spark):
     assert sorted(r.id for r in lines.collect()) == [(1 << 32) + 2, (1 << 32) + 3]
 
 
+def test_merged_rows_are_dealt_out_before_they_are_combined(spark):
+    stored, batch = (spark.createDataFrame([("k", n, str(n))], "key string, n int, value string") for n in (1, 2))
+    merged = merge_latest(stored, batch, ["key"], ["n"], ["value"])
+    assert "ENSURE_REQUIREMENTS" not in plan_of(merged)
+    assert [(r.value, r.target_value) for r in merged.collect()] == [("2", "1")]
+
+
 def test_a_model_reads_its_lines_once(spark):
     read = spark.sparkContext.accumulator(0)
 
