@@ -55,6 +55,14 @@ def test_changed_keys_are_counted(spark):
     assert upserts.changed_keys(before, after, ["key"]) == 3
 
 
+def test_changed_keys_are_found_without_moving_rows(spark):
+    schema = "key int, a string, b string"
+    before, after = spark.createDataFrame([(1, "x", None), (2, "x", "y")], schema), spark.createDataFrame([(1, None, "x"), (2, "x", "y")], schema)
+    both = upserts.matched_rows(before, after, ["key"])
+    assert {t for _, t in both.select("a", "b", "old.*").dtypes} == {"bigint"}
+    assert upserts.changed_keys(before, after, ["key"]) == 1
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize(
     "job,sql",
