@@ -5,34 +5,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retail_bi.operators.lookup import lookup
 from retail_bi.plans.load import WAREHOUSE_CTE
-from retail_bi.schemas import LINE_KEY
+from retail_bi.schemas import LINE_KEY, ORDER_KEY, PRODUCT_KEY
+
+
+#: Lines are looked up by stretches of 4,096 positions.
+_STRETCH_BITS = 12
+
+
+def _stretch(position: str):
+    return F.shiftright(position, _STRETCH_BITS).alias("stretch")
+
+
+def line_offsets(staged: DataFrame) -> DataFrame:
+    """For each file and stretch of positions, what to add to a position to get its line number.
+
+    The offset is NULL where the stretch has gaps in its line numbers, so that no one number does.
+    """
+    offset = F.col("line_no") - F.col("id")
+    even = (F.min(offset) == F.max(offset)) & (F.count("line_no") == F.count(F.lit(1)))
+    return staged.groupBy("file_id", "file_name", _stretch("id")).agg(F.when(even, F.min(offset)).alias("offset"))
 
 
 def order_line_lineage(tables: dict[str, DataFrame], staged: DataFrame) -> DataFrame:
     """For each order line, the file and line behind its measures, order, product and customer.
 
-    Every table finds its own source lines before the tables meet: a customer or
-    product with many order lines is looked up once, and the four lookups read the
-    same shuffled positions of the staged lines.
+    Line numbers follow from positions where a file has no gaps, so only rows from
+    stretches with gaps are joined to staged lines. The tables then meet by their
+    numbers: keys come from orders and products, and file names are added last.
     """
-    positions = staged.select(F.col("id").alias("record_id"), "file_name", "line_no")
+    offsets = lookup(line_offsets(staged))
+    gaps = offsets.filter(F.col("offset").isNull()).select("file_id", "stretch")
+    files = lookup(offsets.select("file_id", "file_name").distinct())
+    uneven = None
+    if not gaps.isEmpty():
+        uneven = staged.select("file_id", _stretch("id"), F.col("id").alias("record_id"), "line_no").join(gaps, ["file_id", "stretch"]).select("record_id", "line_no")
 
     def located(table: str, name: str, *columns: str) -> DataFrame:
-        return (
-            tables[table]
-            .select("record_id", *columns)
-            .join(positions, "record_id")
-            .select(*columns, F.col("file_name").alias(f"{name}_file"), F.col("line_no").alias(f"{name}_line"))
-        )
-
-    orders = located("orders", "order", "der_order_id", "customer_id").join(located("customers", "customer", "customer_id"), "customer_id")
-    return (
-        located("orders_products", "measures", "der_order_id", "der_product_id", *LINE_KEY)
-        .join(orders.drop("customer_id"), "der_order_id")
-        .join(located("products", "product", "der_product_id"), "der_product_id")
-        .select(*LINE_KEY, *[f"{name}_{part}" for name in ("measures", "order", "product", "customer") for part in ("file", "line")])
+        rows = tables[table].select("record_id", "file_id", _stretch("record_id"), *columns)
+        rows = rows.join(offsets.drop("file_name"), ["file_id", "stretch"])
+        kept = [*columns, F.col("file_id").alias(f"{name}_file_id")]
+        found = rows.filter(F.col("offset").isNotNull()).select(*kept, (F.col("record_id") + F.col("offset")).alias(f"{name}_line"))
+        if uneven is None:
+            return found
+        return found.unionByName(rows.filter(F.col("offset").isNull()).join(uneven, "record_id").select(*kept, F.col("line_no").alias(f"{name}_line")))
+
+    lineage = (
+        located("orders_products", "measures", "der_order_id", "der_product_id")
+        .join(located("orders", "order", "der_order_id", *ORDER_KEY).join(located("customers", "customer", "customer_id"), "customer_id"), "der_order_id")
+        .join(located("products", "product", "der_product_id", *PRODUCT_KEY), "der_product_id")
     )
+    roles = ("measures", "order", "product", "customer")
+    for name in roles:
+        lineage = lineage.join(files.select(F.col("file_id").alias(f"{name}_file_id"), F.col("file_name").alias(f"{name}_file")), f"{name}_file_id")
+    return lineage.select(*LINE_KEY, *[f"{name}_{part}" for name in roles for part in ("file", "line")])
 
 
 # --- DuckDB statement computing the same result, for tests of this module.

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
 
+from retail_bi import jobs
 from retail_bi.operators.lookup import lookup
 from retail_bi.operators.merge import merge_latest
 from retail_bi.plans.archive import archive_line_check
@@ -15,7 +17,7 @@ from retail_bi.plans.scrubbing import without_customers
 from retail_bi.plans.staging import file_order
 from retail_bi.plans.text_deliveries import typed_lines
 from retail_bi.schemas import FEED_FILES_SCHEMA, FEED_ROWS_SCHEMA, FEED_TEXT_SCHEMA
-from tests.feeds import feed_row, one_file_log
+from tests.feeds import feed_row, one_file_log, write_feed
 
 
 @pytest.fixture
@@ -89,3 +91,14 @@ def test_code_for_many_columns_is_short_enough_to_compile(spark, capsys):
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     # The JVM only interprets longer methods.
     assert sizes and max(sizes) < 8000
+
+
+@pytest.mark.parametrize("last_line", [4, 9])
+def test_order_lines_are_traced_by_position_where_files_have_no_gaps(spark, no_chosen_broadcasts, tmp_path, last_line):
+    line = dict(order_id="O", customer_id="C", order_date=dt.datetime(2014, 12, 1))
+    rows = [feed_row("f1.tsv", n, product_id=f"P{n}", product_name="p", row_id=-n, **line) for n in (2, 3, last_line)]
+    lineage = jobs.order_line_lineage(spark, write_feed(spark, str(tmp_path), rows, one_file_log()))
+    assert ("hashpartitioning(record_id" in plan_of(lineage)) == (last_line == 9)
+    found = {(r.product_id, r.measures_line, r.order_line, r.product_line, r.customer_line) for r in lineage.collect()}
+    assert found == {(f"P{n}", n, 2, n, last_line) for n in (2, 3, last_line)}
+    assert {r[name] for r in lineage.collect() for name in ("measures_file", "order_file", "product_file", "customer_file")} == {"f1.tsv"}
