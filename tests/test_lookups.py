@@ -8,14 +8,16 @@ import re
 import pytest
 
 from retail_bi import jobs
+from retail_bi.operators import sequence
 from retail_bi.operators.lookup import lookup
 from retail_bi.operators.merge import merge_latest
 from retail_bi.plans.archive import archive_line_check
 from retail_bi.plans.discovery import column_dependencies
 from retail_bi.plans.models import loss_line_classifier
 from retail_bi.plans.scrubbing import without_customers
-from retail_bi.plans.staging import file_order
+from retail_bi.plans.staging import file_order, stage_feed
 from retail_bi.plans.text_deliveries import typed_lines
+from retail_bi.plans.warehouse import write_tables
 from retail_bi.schemas import FEED_FILES_SCHEMA, FEED_ROWS_SCHEMA, FEED_TEXT_SCHEMA
 from tests.feeds import feed_row, one_file_log, write_feed
 
@@ -102,3 +104,18 @@ def test_order_lines_are_traced_by_position_where_files_have_no_gaps(spark, no_c
     found = {(r.product_id, r.measures_line, r.order_line, r.product_line, r.customer_line) for r in lineage.collect()}
     assert found == {(f"P{n}", n, 2, n, last_line) for n in (2, 3, last_line)}
     assert {r[name] for r in lineage.collect() for name in ("measures_file", "order_file", "product_file", "customer_file")} == {"f1.tsv"}
+
+
+def test_order_lines_move_once_to_be_numbered(spark, no_chosen_broadcasts, monkeypatch, tmp_path):
+    line = dict(customer_id="C", order_date=dt.datetime(2014, 12, 1), product_name="p")
+    rows = [feed_row("f1.tsv", n, order_id=f"O{n % 3}", product_id=f"P{n}", **line) for n in range(2, 9)]
+    staged = stage_feed(spark.createDataFrame(rows, FEED_ROWS_SCHEMA), spark.createDataFrame(one_file_log(), FEED_FILES_SCHEMA))
+    plans = []
+    keep = sequence.frozen
+    monkeypatch.setattr(sequence, "frozen", lambda df: plans.append((df.columns, plan_of(df))) or keep(df))
+    lines = write_tables(keep(staged), str(tmp_path))["orders_products"]
+    numbered = [plan for columns, plan in plans if "quantity" in columns and "row_id" not in columns]
+    assert [plan.count("Exchange ") for plan in numbered] == [1]
+    expected = sorted((f"O{n % 3}", f"P{n}") for n in range(2, 9))
+    assert [(r.order_id, r.product_id) for r in lines.orderBy("id").collect()] == expected
+    assert {(r.order_id, r.der_order_id) for r in lines.collect()} == {("O0", 1), ("O1", 2), ("O2", 3)}

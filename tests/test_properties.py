@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from retail_bi import jobs
 from retail_bi.config import list_dirs, scratch_root
-from retail_bi.operators.sequence import with_sequence_id
+from retail_bi.operators.sequence import with_group_sequence_ids, with_sequence_id
 from retail_bi.plans.warehouse import load_warehouse
 
 
@@ -104,3 +104,10 @@ def test_numbering_keeps_rows_in_compressed_files(spark):
     before = folders()
     assert with_sequence_id(spark.range(50), ["id"], name="pos").filter("pos != id + 1").count() == 0
     assert folders() == before
+
+
+def test_rows_and_groups_are_numbered_across_partitions(spark):
+    pairs = [(g * 7 % 50, r) for g in range(50) for r in range(g % 4 + 1)]
+    ranged = spark.createDataFrame(pairs, "g long, r long").repartitionByRange(7, "g")
+    got = with_group_sequence_ids(ranged, ["g"], ["r"], "row", "place").collect()
+    assert sorted((r.row, r.place, r.g, r.r) for r in got) == [(i, g + 1, g, r) for i, (g, r) in enumerate(sorted(pairs), 1)]
